@@ -19,6 +19,7 @@ _SHARED = (
     ("checked", "_checked", ("verdicts",)),
     ("loaded", "_loaded", ("checked",)),
     ("raw_orders", "_raw_orders", ("loaded",)),
+    ("applied", "_applied", ("loaded",)),
     ("stg_orders", "_stg_orders", ("raw_orders",)),
     ("stg_customers", "_stg_customers", ()),
     ("stg_products", "_stg_products", ()),
