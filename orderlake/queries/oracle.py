@@ -41,7 +41,12 @@ def _uses(text: str, name: str) -> bool:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for one job."""
-    body = _read(name)
+    return compose(_read(name))
+
+
+def compose(body: str) -> str:
+    """Prefix a statement with the shared expressions it uses."""
+    body = body.strip().rstrip(";")
     needed: set[str] = set()
     frontier = [n for n, _, _ in _SHARED if _uses(body, n)]
     deps = {n: d for n, _, d in _SHARED}
