@@ -30,34 +30,55 @@ def _as_array(parsed: F.Column, width: int) -> F.Column:
     return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
 
 
-def read_csv_by_header(spark: SparkSession, path: str | list[str], columns: dict[str, str],
-                       file_column: str | None = "file_name") -> DataFrame:
-    """Rows of every CSV file under ``path``; ``columns`` maps wanted names to Spark SQL types."""
+def text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of text files with the file they come from and a read-order id."""
     paths = [path] if isinstance(path, str) else list(path)
-    text = (spark.read.format("text").load(paths)
-            .select(F.col("value"),
-                    F.col("_metadata.file_path").alias("_path"),
-                    F.col("_metadata.file_name").alias("_file"),
-                    F.col("_metadata.file_block_start").alias("_block"))
+    return with_line_ids(spark.read.format("text").load(paths))
+
+
+def with_line_ids(text: DataFrame) -> DataFrame:
+    """Attach file path, name, split offset and a read-order id to raw text lines (batch or stream batch)."""
+    return (text.select(F.col("value"),
+                        F.col("_metadata.file_path").alias("_path"),
+                        F.col("_metadata.file_name").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.col("_metadata.file_modification_time").alias("_modified"))
             .withColumn("_line", F.monotonically_increasing_id()))
-    headers = (text.where(F.col("_block") == 0)
-               .groupBy("_path")
-               .agg(F.min_by("value", "_line").alias("_header"), F.min("_line").alias("_header_line")))
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: path, name, modification time, its header line and that line's id."""
+    return (lines.where(F.col("_block") == 0)
+            .groupBy("_path", "_file", "_modified")
+            .agg(F.min_by("value", "_line").alias("_header"), F.min("_line").alias("_header_line")))
+
+
+def parse_by_header(lines: DataFrame, columns: dict[str, str], file_column: str | None = "file_name",
+                    headers: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data lines parsed with their own file's header; ``columns`` maps wanted names to types."""
+    headers = headers if headers is not None else file_headers(lines)
     width_row = headers.agg(F.max(F.size(F.split("_header", ",", -1))).alias("w")).first()
     width = max(int(width_row["w"] or 1), len(columns)) + 1
     schema = _fields(width)
     header_names = _as_array(F.from_csv(F.col("_header"), schema, CSV_READ_OPTIONS), width)
-    headers = headers.select("_path", "_header_line", header_names.alias("_names"))
-    lines = (text.join(headers, "_path")
-             .where(F.col("_line") != F.col("_header_line"))
-             .withColumn("_values", _as_array(F.from_csv(F.col("value"), schema, CSV_READ_OPTIONS), width)))
+    named = headers.select("_path", "_header_line", header_names.alias("_names"))
+    data = (lines.join(named, "_path")
+            .where(F.col("_line") != F.col("_header_line"))
+            .withColumn("_values", _as_array(F.from_csv(F.col("value"), schema, CSV_READ_OPTIONS), width)))
     picked = []
     for name, dtype in columns.items():
         pos = F.array_position(F.col("_names"), name)
         value = F.when(pos > 0, F.element_at(F.col("_values"), pos.cast("int")))
-        picked.append(value.cast(dtype).alias(name) if dtype.lower() != "string" else value.alias(name))
-    out = ([F.col("_file").alias(file_column)] if file_column else []) + picked
-    return lines.select(*out)
+        # try_cast: the optimizer may evaluate this before the header line is filtered out
+        picked.append(value.try_cast(dtype).alias(name) if dtype.lower() != "string" else value.alias(name))
+    out = ([F.col("_file").alias(file_column)] if file_column else []) + [F.col(k) for k in keep] + picked
+    return data.select(*out)
+
+
+def read_csv_by_header(spark: SparkSession, path: str | list[str], columns: dict[str, str],
+                       file_column: str | None = "file_name") -> DataFrame:
+    """Rows of every CSV file under ``path``; ``columns`` maps wanted names to Spark SQL types."""
+    return parse_by_header(text_lines(spark, path), columns, file_column)
 
 
 ORDER_FILE_COLUMNS = {
