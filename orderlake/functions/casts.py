@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 #: ISO 8601 date-time without zone: date, 'T' or one space, time, optional 1-6 fraction digits.
 ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
-#: Plain decimal text: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,9 +32,8 @@ def is_bad_timestamp(text: Column | str) -> Column:
 
 
 def parse_decimal(text: Column | str, precision: int, scale: int) -> Column:
-    """Decimal from text, rounding extra digits half away from zero; NULL if unparsable."""
-    t = _col(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
+    """Decimal from text, rounding extra digits half away from zero; NULL if unparsable or too large."""
+    return _col(text).try_cast(f"decimal({precision},{scale})")
 
 
 def is_bad_decimal(text: Column | str, precision: int, scale: int) -> Column:
