@@ -36,9 +36,11 @@ def export_products_json(products: DataFrame, target: str) -> str:
 def export_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export raw orders per order day (and the catalog as JSON); one row per file with its line count."""
     out = fresh_folder(spark, "export_daily_batches")
-    export_daily_files(raw_orders(spark, data_dir), out)
+    written = export_daily_files(raw_orders(spark, data_dir), out)
     export_products_json(read_table(spark, data_dir, "catalog_products"), f"{out}/products.json")
-    return (read_order_files(spark, f"{out}/orders_*.csv")
+    if not written:
+        return spark.createDataFrame([], "file_name string, row_count bigint")
+    return (read_order_files(spark, written)
             .groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count")))
 
 
