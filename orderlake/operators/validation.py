@@ -34,7 +34,7 @@ def line_flags(feed: DataFrame) -> DataFrame:
 
 
 def missing_columns(header_line) -> F.Column:
-    """Order columns absent from a header line, in contract order."""
+    """Order columns absent from a header line, in their required order."""
     required = F.array(*[F.lit(c) for c in ORDER_COLUMNS])
     return F.array_except(required, F.split(header_line, ",", -1))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-#: The ten order columns every order file must carry, in contract order.
+#: The ten order columns every order file must carry, in their required order.
 ORDER_COLUMNS = (
     "order_id", "customer_id", "product_id", "quantity", "unit_price",
     "discount_pct", "total_amount", "status", "order_date", "updated_at",

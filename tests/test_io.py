@@ -25,7 +25,7 @@ def _write(path, text):
 
 def test_order_files_are_read_by_header_name(spark):
     root = fresh_folder(spark, "test_csv")
-    # made-up order files: one in contract order, one reordered with an extra column, one header only
+    # made-up order files: one in the usual column order, one reordered with an extra column, one header only
     _write(f"{root}/1/orders_2026-03-01_a.csv",
            "order_id,customer_id,product_id,quantity,unit_price,discount_pct,total_amount,status,order_date,updated_at\n"
            '1,7,3,2,10.00,0,20.00," shipped, late",2026-03-01T10:00:00,2026-03-01T10:00:00\n'
