@@ -25,7 +25,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import utc_date
+from orderlake.functions.dates import ntz_literal, utc_date
 from orderlake.plans.incremental import FLOOR
 from orderlake.plans.models import fct_orders
 from orderlake.plans.order_load import ARRIVAL_ORDER, applied_lines
@@ -122,7 +122,7 @@ class FactReplay:
         if first_refresh:
             take = F.lit(True)
         else:
-            take = F.col("raw_u") >= F.lit(cutoff).cast("timestamp_ntz")
+            take = F.col("raw_u") >= ntz_literal(cutoff)
         take = F.coalesce(take, F.lit(False))
         return merged.select("order_id", "raw_day", "raw_u",
                              F.when(take, F.col("raw_day")).otherwise(F.col("fact_day")).alias("fact_day"),

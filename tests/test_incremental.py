@@ -50,3 +50,24 @@ def test_lookback_boundary_and_stale_attributes(spark):
     assert refreshed[3]["updated_at"] == datetime(2026, 3, 1)     # stale row kept
     full = incremental.full_refresh(raw, customers, products)
     assert full.where(F.col("order_id") == 4).count() == 1
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, data_root):
+    from orderlake.queries import loads, models
+    from tests.conftest import duck_for
+    from tests.frames import assert_same
+    from orderlake.queries.oracle import reference_sql
+
+    folder = f"{data_root}/sf0.001"
+    con = duck_for(folder)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        fact = spark.createDataFrame([_fact_row(1, datetime(2026, 3, 10, 12))], FACT)
+        assert incremental.cutoff_value(fact) == datetime(2026, 3, 8, 12)
+        assert incremental.cutoff_value(fact.limit(0)) == datetime(1900, 1, 1)
+        for name, job in (("daily_sales_mart", models.daily_sales_mart), ("raw_orders_as_of", loads.raw_orders_as_of),
+                          ("feed_volume_daily", loads.feed_volume_daily)):
+            assert_same(job(spark, folder), con, reference_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
