@@ -26,6 +26,7 @@ _SHARED = (
     ("stg_inventory", "_stg_inventory", ()),
     ("fact", "_fact", ("stg_orders", "stg_customers", "stg_products")),
     ("sales_orders", "_sales_orders", ("raw_orders",)),
+    ("prior_fact", "_prior_fact", ("checked", "stg_customers", "stg_products")),
 )
 
 

@@ -18,6 +18,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table that arrives in fewer splits than there are cores one partition per core.
+
+    Large inputs come in many splits and are left alone (no extra shuffle);
+    a few big files with one or two row groups would otherwise run their
+    per-row work on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class OrderInputs:
     """The three inputs of the daily order load."""
@@ -30,7 +43,7 @@ class OrderInputs:
     def read(cls, spark: SparkSession, data_dir: str) -> "OrderInputs":
         return cls(
             landing=read_table(spark, data_dir, "landing_files"),
-            feed=read_table(spark, data_dir, "order_feed"),
+            feed=spread(read_table(spark, data_dir, "order_feed")),
             ledger=read_table(spark, data_dir, "load_ledger"),
         )
 

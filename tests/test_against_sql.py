@@ -13,6 +13,7 @@ from tests.frames import assert_same
 JOBS = {
     "dim_customers": models.dim_customers, "dim_products": models.dim_products,
     "order_fact_full": models.order_fact_full, "daily_sales_mart": models.daily_sales_mart,
+    "incremental_cutoff": models.incremental_cutoff, "order_fact_incremental": models.order_fact_incremental,
     "inventory_health_mart": models.inventory_health_mart, "raw_orders_as_of": loads.raw_orders_as_of,
     "validate_batches": loads.validate_batches, "batch_row_counts": loads.batch_row_counts,
     "pending_files": loads.pending_files, "next_landing_file": loads.next_landing_file,
