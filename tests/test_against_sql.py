@@ -51,7 +51,7 @@ def con(folder):
 
 
 def test_every_statement_has_a_job():
-    assert set(available()) <= set(JOBS) | {"raw_orders_final"} | set(OPEN_VALUED)
+    assert set(available()) <= set(JOBS) | {"raw_orders_final", "daily_load_ledger"} | set(OPEN_VALUED)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -64,3 +64,14 @@ def test_job_equals_reference_apart_from_load_instants(spark, folder, con, name)
     df = OPEN_VALUED[name](spark, folder)
     assert_same(df, con, reference_sql(name), ignore=IGNORED[name])
     assert df.select("loaded_at").distinct().count() <= 1 or name == "daily_order_load"
+
+
+def test_final_ledger_equals_reference(spark, folder, con):
+    from pyspark.sql import functions as F
+
+    df = loads.daily_load_ledger(spark, folder).withColumn("no_error", F.col("error_message").isNull())
+    assert_same(df, con, reference_sql("daily_load_ledger"),
+                columns=["file_name", "source_name", "status", "row_count", "no_error"])
+    given = spark.read.parquet(f"{folder}/load_ledger.parquet").select("file_name")
+    rewritten = df.join(given, "file_name", "left_anti")
+    assert rewritten.where("completed_at IS NULL OR started_at IS NULL").count() == 0
