@@ -6,7 +6,7 @@ The odd tables carry NULLs, repeated rows and repeated keys in every input.
 import pytest
 
 from orderlake.queries import checks, exports, loads, models, reports
-from orderlake.queries.oracle import available, reference_sql
+from orderlake.queries.oracle import available, compose, reference_sql
 from tests.conftest import duck_for
 from tests.frames import assert_same
 
@@ -32,7 +32,10 @@ JOBS = {
     "inactive_product_sales": reports.inactive_product_sales, "customer_email_clash": reports.customer_email_clash,
     "hourly_order_profile": reports.hourly_order_profile, "guest_share_daily": reports.guest_share_daily,
     "price_orders": reports.price_orders, "export_daily_batches": exports.export_daily_batches,
-    "upsert_orders": exports.upsert_orders,
+    "upsert_orders": exports.upsert_orders, "gated_refresh": checks.gated_refresh,
+    "top_products_by_revenue": reports.top_products_by_revenue,
+    "warehouse_stock_summary": reports.warehouse_stock_summary,
+    "top_customers_by_orders": reports.top_customers_by_orders,
 }
 
 #: Statements that leave out a column whose value is open (a load instant).
@@ -75,3 +78,24 @@ def test_final_ledger_equals_reference(spark, folder, con):
     given = spark.read.parquet(f"{folder}/load_ledger.parquet").select("file_name")
     rewritten = df.join(given, "file_name", "left_anti")
     assert rewritten.where("completed_at IS NULL OR started_at IS NULL").count() == 0
+
+
+def test_approximate_reports_stay_within_their_bounds(spark, folder, con):
+    approx = {r["sales_date"]: r for r in reports.approx_unique_customers_daily(spark, folder).collect()}
+    exact = con.execute(compose("SELECT CAST(order_date AS DATE) d, count(DISTINCT customer_id) c, count(*) n "
+                                "FROM sales_orders WHERE order_date IS NOT NULL GROUP BY 1")).fetchall()
+    assert len(approx) == len(exact)
+    for d, c, n in exact:
+        assert approx[d]["exact_orders"] == n
+        assert abs(approx[d]["approx_customers"] - c) <= 0.05 * c
+    values = con.execute(compose(
+        "SELECT CAST(date_trunc('month', order_date) AS DATE) m, list(total_amount ORDER BY total_amount) v "
+        "FROM sales_orders WHERE order_date IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1")).fetchall()
+    quantiles = {r["sales_month"]: r for r in reports.approx_order_value_quantiles(spark, folder).collect()}
+    for month, ordered in values:
+        n = len(ordered)
+        row = quantiles[month]
+        assert row["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == row[col]]
+            assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
