@@ -71,7 +71,8 @@ class FactReplay:
         """Replay every UTC day from the first to the last delivery; returns the final state."""
         versions_path = f"{self.folder}/versions"
         if not self._committed(versions_path):
-            daily_versions(inputs).write.mode("overwrite").parquet(versions_path)
+            # partitioned by day, so each day's step reads only that day's folder
+            daily_versions(inputs).write.mode("overwrite").partitionBy("day").parquet(versions_path)
         versions = self.spark.read.parquet(versions_path)
         span = inputs.landing.agg(F.min(utc_date("delivered_at")).alias("a"),
                                   F.max(utc_date("delivered_at")).alias("b")).first()
