@@ -78,19 +78,27 @@ class FactReplay:
                                   F.max(utc_date("delivered_at")).alias("b")).first()
         if span["a"] is None:
             raise ValueError("no deliveries to replay")
+        days_with_versions = {r["day"] for r in versions.select("day").distinct().collect()}
         state = None
         newest: datetime | None = None
+        previous_cutoff = None
         day = span["a"]
         while day <= span["b"]:
             path = self.state_path(day)
             if self._committed(path):
                 state = self.spark.read.parquet(path)
                 newest = None
+                previous_cutoff = None
                 day += timedelta(days=1)
                 continue
             if state is not None and newest is None:
                 newest = state.agg(F.max("fact_u")).first()[0]
             cutoff = (newest - LOOKBACK) if newest is not None else FLOOR
+            if state is not None and day not in days_with_versions and cutoff == previous_cutoff:
+                # no raw row changed and the cutoff is the same as yesterday's: the fact cannot change
+                day += timedelta(days=1)
+                continue
+            previous_cutoff = cutoff
             step = self._advance(state, versions.where(F.col("day") == F.lit(day)), day, cutoff,
                                  first_refresh=state is None)
             observed = Observation(f"fact_max_{day.isoformat()}")
