@@ -106,3 +106,20 @@ def test_dirty_tables_load_like_the_plan(spark, data_root):
     job.seed_ledger(inputs.ledger)
     job.run(inputs.landing, inputs.feed)
     assert _ten(job.raw_orders()) == _ten(final_raw_orders(inputs))
+
+
+def test_walking_deliveries_one_by_one_equals_the_plan(spark, data_root):
+    """The set-based plan is the closed form of loading files one at a time in arrival order."""
+    from orderlake.sources.tables import OrderInputs
+
+    inputs = OrderInputs.read(spark, f"{data_root}/sf0.001")
+    first = [r["delivery_id"] for r in inputs.landing.orderBy("delivered_at", "delivery_id").limit(12).collect()]
+    landing = inputs.landing.where(F.col("delivery_id").isin(first))
+    feed = inputs.feed.where(F.col("delivery_id").isin(first))
+    job = DailyOrderLoad(Warehouse.fresh(spark, "test_walk"))
+    job.seed_ledger(inputs.ledger)
+    for delivery_id in first:
+        one = landing.where(F.col("delivery_id") == delivery_id)
+        job.run(one, feed.where(F.col("delivery_id") == delivery_id))
+    subset = OrderInputs(landing=landing, feed=feed, ledger=inputs.ledger)
+    assert _ten(job.raw_orders()) == _ten(final_raw_orders(subset))
