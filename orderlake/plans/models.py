@@ -52,20 +52,36 @@ def sales_rows(fact: DataFrame) -> DataFrame:
 
 
 def mart_daily_sales(fact: DataFrame) -> DataFrame:
-    """Orders, customers, units, revenue and average order value per day, category and state."""
-    return (sales_rows(fact)
-            .groupBy(F.to_date("order_date").alias("sales_date"), "category", "customer_state")
-            .agg(F.count_distinct("order_id").alias("total_orders"),
-                 F.count_distinct("customer_id").alias("unique_customers"),
-                 F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
-                 F.sum("total_amount").alias("revenue_sum"),
-                 F.count("total_amount").alias("amounts"))
-            .select("sales_date", "category", "customer_state",
-                    F.col("total_orders").cast("bigint").alias("total_orders"),
-                    F.col("unique_customers").cast("bigint").alias("unique_customers"),
-                    "units_sold",
-                    F.col("revenue_sum").cast("decimal(18,2)").alias("revenue"),
-                    avg_half_up(F.col("revenue_sum"), F.col("amounts")).alias("average_order_value")))
+    """Orders, customers, units, revenue and average order value per day, category and state.
+
+    An order has one customer, so the two distinct counts come from stacked
+    aggregations instead of Spark's ``Expand`` rewrite (which would copy every
+    fact row once per distinct count): rows are first combined per order
+    (join fan-out rows collapse, sums kept), then per customer, then per group.
+    Every level combines partially before its shuffle.
+    """
+    keys = ["sales_date", "category", "customer_state"]
+    per_order = (sales_rows(fact)
+                 .groupBy(F.to_date("order_date").alias("sales_date"), "category", "customer_state",
+                          "order_id", "customer_id")
+                 .agg(F.sum(F.col("quantity").cast("bigint")).alias("units"),
+                      F.sum("total_amount").alias("amount"),
+                      F.count("total_amount").alias("amounts")))
+    per_customer = (per_order.groupBy(*keys, "customer_id")
+                    .agg(F.count("order_id").alias("orders"), F.sum("units").alias("units"),
+                         F.sum("amount").alias("amount"), F.sum("amounts").alias("amounts")))
+    per_group = (per_customer.groupBy(*keys)
+                 .agg(F.sum("orders").alias("total_orders"),
+                      F.count("customer_id").alias("unique_customers"),
+                      F.sum("units").alias("units_sold"),
+                      F.sum("amount").alias("revenue_sum"),
+                      F.sum("amounts").alias("amounts")))
+    return per_group.select(*keys,
+                            F.col("total_orders").cast("bigint").alias("total_orders"),
+                            F.col("unique_customers").cast("bigint").alias("unique_customers"),
+                            F.col("units_sold").cast("bigint").alias("units_sold"),
+                            F.col("revenue_sum").cast("decimal(18,2)").alias("revenue"),
+                            avg_half_up(F.col("revenue_sum"), F.col("amounts")).alias("average_order_value"))
 
 
 def mart_inventory_health(stg_inventory: DataFrame, stg_products: DataFrame) -> DataFrame:
