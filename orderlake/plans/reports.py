@@ -33,11 +33,21 @@ def month_of(ts) -> F.Column:
 
 
 def revenue_by_tier_month(fact: DataFrame) -> DataFrame:
-    return (sales_rows(fact)
-            .groupBy(month_of("order_date").alias("sales_month"), "membership_tier")
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.count_distinct("customer_id").alias("customers"),
-                 F.sum("total_amount").cast("decimal(18,2)").alias("revenue")))
+    """Orders, customers and revenue per month and tier; distinct counts by stacked aggregation.
+
+    An order has one customer, so rows are combined per order, then per
+    customer, then per group - no ``Expand`` copy of the fact rows.
+    """
+    keys = ["sales_month", "membership_tier"]
+    per_order = (sales_rows(fact)
+                 .groupBy(month_of("order_date").alias("sales_month"), "membership_tier", "order_id", "customer_id")
+                 .agg(F.sum("total_amount").alias("amount")))
+    per_customer = (per_order.groupBy(*keys, "customer_id")
+                    .agg(F.count("order_id").alias("orders"), F.sum("amount").alias("amount")))
+    return (per_customer.groupBy(*keys)
+            .agg(F.sum("orders").cast("bigint").alias("orders"),
+                 F.count("customer_id").alias("customers"),
+                 F.sum("amount").cast("decimal(18,2)").alias("revenue")))
 
 
 def top_products_by_revenue(fact: DataFrame, top_n: int = 10) -> DataFrame:
