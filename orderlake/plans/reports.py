@@ -77,10 +77,12 @@ def customer_order_summary(raw_orders: DataFrame) -> DataFrame:
 
 
 def cancellation_rate_by_category(fact: DataFrame) -> DataFrame:
-    counted = (fact.where(F.col("order_status").isNotNull())
-               .groupBy("category")
-               .agg(F.count_distinct("order_id").alias("orders"),
-                    F.count_distinct(F.when(F.col("order_status") == "cancelled", F.col("order_id"))).alias("cancelled")))
+    """Share of orders cancelled per category; orders are first combined per (category, order)."""
+    per_order = (fact.where(F.col("order_status").isNotNull() & F.col("order_id").isNotNull())
+                 .groupBy("category", "order_id")
+                 .agg(F.max((F.col("order_status") == "cancelled").cast("int")).alias("is_cancelled")))
+    counted = (per_order.groupBy("category")
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("is_cancelled").cast("bigint").alias("cancelled")))
     return counted.where(F.col("orders") > 0).select(
         "category", "orders", "cancelled", (F.col("cancelled") / F.col("orders")).cast("double").alias("rate"))
 
