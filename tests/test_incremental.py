@@ -71,3 +71,28 @@ def test_results_do_not_depend_on_the_session_zone(spark, data_root):
             assert_same(job(spark, folder), con, reference_sql(name))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_upsert_twice_equals_once(spark):
+    from orderlake.operators.upsert import upsert
+
+    target = spark.createDataFrame([_raw_row(1, datetime(2026, 3, 1)), _raw_row(2, datetime(2026, 3, 2))], RAW)
+    batch = spark.createDataFrame([_raw_row(2, datetime(2026, 2, 1), customer=9), _raw_row(3, None)], RAW)
+    once = upsert(target, batch)
+    twice = upsert(once, batch)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    assert {r["order_id"]: r["customer_id"] for r in once.collect()} == {1: 1, 2: 9, 3: 1}
+
+
+def test_incremental_equals_full_when_every_update_is_inside_the_lookback(spark):
+    customers = spark.createDataFrame([(1, "S1", "Gold"), (2, "S2", "Silver")],
+                                      "customer_id bigint, state string, membership_tier string")
+    products = spark.createDataFrame([(1, "P", "C")], "product_id bigint, product_name string, category string")
+    stored_raw = spark.createDataFrame([_raw_row(i, datetime(2026, 3, 10, i)) for i in range(1, 6)], RAW)
+    stored = incremental.full_refresh(stored_raw, customers, products)
+    # every order changes, all stamped after the stored fact's newest update minus two days
+    current_raw = spark.createDataFrame(
+        [_raw_row(i, datetime(2026, 3, 10, 12, i), customer=2) for i in range(1, 8)], RAW)
+    refreshed = incremental.incremental_fact(stored, current_raw, customers, products)
+    full = incremental.full_refresh(current_raw, customers, products)
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
