@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,9 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the checkpoint root for one run's tables."""
+    """Path of a new folder under the checkpoint root for one run's tables; the first write creates it."""
     root = checkpoint_root(spark)
-    path = f"{root}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
