@@ -1,0 +1,18 @@
+"""Intermediate tables in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from orderlake.session import fresh_folder
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
+
+    The rows are computed once and survive a lost executor, and plans built on
+    the result start from files instead of the whole lineage.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
