@@ -121,13 +121,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
 def _hits(texts: DataFrame, hashes: dict[int, list[int]]) -> DataFrame:
     """Texts that contain one of the shingles (hashes by shingle size), with the places where they do."""
     def places(size: int, known: list[int]) -> Column:
-        at = F.filter(F.sequence(F.lit(0), F.size("words") - size),
-                      lambda i: _shingle(F.col("words"), i, size).isin(known))
-        return F.when(F.size("words") >= size, F.transform(at, lambda i: F.struct(
-            i.alias("at"), _shingle(F.col("words"), i, size).alias("hash")))).otherwise(empty)
-
-    empty = F.array().cast("array<struct<at:int,hash:bigint>>")
-    hits = F.concat(empty, *(places(size, known) for size, known in hashes.items()))
+        # As SQL text, because thousands of literals are slow to send one by one.
+        shingle = "xxhash64(" + ", ".join(f"get(words, i + {k})" for k in range(size)) + ")"
+        return F.expr(f"""
+            case when size(words) < {size} then array() else transform(
+                filter(sequence(0, size(words) - {size}), i -> {shingle} in ({", ".join(f"{h}L" for h in known)})),
+                i -> named_struct('at', i, 'hash', {shingle})) end""").cast(kind)
+
+    kind = "array<struct<at:int,hash:bigint>>"
+    hits = F.concat(F.array().cast(kind), *(places(size, known) for size, known in hashes.items()))
     return computed(texts, "hits", hits).where(F.size("hits") > 0)
 
 
