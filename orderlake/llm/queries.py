@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import (decontamination, host_quality, secret_scan, simhash_dedup, source_mix, token_counts,
+from orderlake.llm import (decontamination, host_quality, repeated_text, secret_scan, simhash_dedup, source_mix, token_counts,
                            token_shards, warc)
 from orderlake.llm.store import stored
 from orderlake.session import fresh_folder
@@ -72,3 +72,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_folder(spark, "shards")
     token_shards.write_shards(read_table(spark, data_dir, "documents"), path, _tokenizer("word_bpe_49k.json"))
     return token_shards.read_documents(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left after passages of earlier documents are removed."""
+    rows = repeated_text.without_repeats(read_table(spark, data_dir, "documents"))
+    return rows.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
