@@ -6,8 +6,10 @@ A delivery is rejected whole by the first failing check, in this order:
 * ``missing_columns``  - the header lacks one of the ten order columns (exact, case-sensitive);
 * ``null_key``         - a line has a NULL order_id;
 * ``duplicate_key``    - an order_id occurs twice, even on identical lines;
-* ``bad_timestamp``    - a non-NULL order_date or updated_at is not an ISO date-time of a real date;
-* ``bad_decimal``      - non-NULL money or discount text is not a decimal number.
+* ``bad_timestamp``    - a non-NULL order_date or updated_at is not an ISO date-time of a real date.
+
+The load also rejects a file whose money or discount text is not a decimal
+number (``bad_decimal``), see :func:`load_verdicts`.
 
 All verdicts come from one distributed pass: lines are first combined per
 (delivery, order_id) - map-side partial aggregation keeps the shuffle small -
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.casts import is_bad_decimal, is_bad_timestamp
 from orderlake.schemas import ORDER_COLUMNS
 
-CHECKS = ("empty", "missing_columns", "null_key", "duplicate_key", "bad_timestamp", "bad_decimal")
+CHECKS = ("empty", "missing_columns", "null_key", "duplicate_key", "bad_timestamp")
 
 
 def line_flags(feed: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def batch_verdicts(landing: DataFrame, feed: DataFrame) -> DataFrame:
     """One verdict row per delivery.
 
     Columns: delivery_id, file_name, feed, delivered_at, row_count,
-    distinct_orders, null_keys, missing, failed_check (NULL when every check passes).
+    distinct_orders, null_keys, missing, failed_check (NULL when every check passes), bad_decimal.
     """
     per_key = (line_flags(feed)
                .groupBy("delivery_id", "order_id")
@@ -67,9 +69,15 @@ def batch_verdicts(landing: DataFrame, feed: DataFrame) -> DataFrame:
               .when(F.size("missing") > 0, F.lit("missing_columns"))
               .when(F.col("null_keys") > 0, F.lit("null_key"))
               .when(F.col("max_per_key") > 1, F.lit("duplicate_key"))
-              .when(F.coalesce("bad_ts", F.lit(False)), F.lit("bad_timestamp"))
-              .when(F.coalesce("bad_num", F.lit(False)), F.lit("bad_decimal")))
-    return v.withColumn("failed_check", failed).drop("max_per_key", "bad_ts", "bad_num", "header_line")
+              .when(F.coalesce("bad_ts", F.lit(False)), F.lit("bad_timestamp")))
+    return (v.withColumn("failed_check", failed).withColumn("bad_decimal", F.coalesce("bad_num", F.lit(False)))
+            .drop("max_per_key", "bad_ts", "bad_num", "header_line"))
+
+
+def load_verdicts(landing: DataFrame, feed: DataFrame) -> DataFrame:
+    """:func:`batch_verdicts` as the load applies them: text that is no decimal number fails a file too."""
+    failed = F.coalesce("failed_check", F.when(F.col("bad_decimal"), F.lit("bad_decimal")))
+    return batch_verdicts(landing, feed).withColumn("failed_check", failed).drop("bad_decimal")
 
 
 def failure_message() -> F.Column:
@@ -77,39 +85,3 @@ def failure_message() -> F.Column:
     return F.concat(F.lit("Validation failed: "), F.col("failed_check"),
                     F.when(F.col("failed_check") == "missing_columns",
                            F.concat(F.lit(" "), F.array_join("missing", ", "))).otherwise(F.lit("")))
-
-
-def validate_dataframe(batch: DataFrame) -> None:
-    """Validate one in-flight order batch and raise ``ValueError`` on the first failing check.
-
-    ``batch`` holds the file's columns by header name (text as sent).  This is
-    the per-file entry point of the daily load; bulk loads use
-    :func:`batch_verdicts`.
-    """
-    missing = [c for c in ORDER_COLUMNS if c not in batch.columns]
-    cols = {c: (F.col(c) if c in batch.columns else F.lit(None).cast("string")) for c in ORDER_COLUMNS}
-    key = cols["order_id"]
-    bad_ts = is_bad_timestamp(cols["order_date"].cast("string")) | is_bad_timestamp(cols["updated_at"].cast("string"))
-    bad_num = (is_bad_decimal(cols["unit_price"].cast("string"), 12, 2)
-               | is_bad_decimal(cols["total_amount"].cast("string"), 12, 2)
-               | is_bad_decimal(cols["discount_pct"].cast("string"), 5, 2))
-    stats = batch.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(key.isNull()).alias("null_keys"),
-        F.count(key).alias("keys"),
-        F.count_distinct(key).alias("distinct_keys"),
-        F.count_if(bad_ts).alias("bad_ts"),
-        F.count_if(bad_num).alias("bad_num"),
-    ).first()
-    if stats["rows"] == 0:
-        raise ValueError("DataFrame is empty")
-    if missing:
-        raise ValueError(f"Missing required columns: {missing}")
-    if stats["null_keys"] > 0:
-        raise ValueError("order_id contains NULL values")
-    if stats["keys"] != stats["distinct_keys"]:
-        raise ValueError("Duplicate order_id values found")
-    if stats["bad_ts"] > 0:
-        raise ValueError("order_date or updated_at is not a valid timestamp")
-    if stats["bad_num"] > 0:
-        raise ValueError("unit_price, discount_pct or total_amount is not a decimal number")

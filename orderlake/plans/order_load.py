@@ -9,7 +9,7 @@ wins, whatever ``updated_at`` says).
 That walk has a closed form, which is what runs here, so a backlog of any
 size is one Spark job instead of one job per file:
 
-1. validation verdicts do not depend on the walk (:func:`batch_verdicts`);
+1. validation verdicts do not depend on the walk (:func:`load_verdicts`);
 2. a delivery is *loaded* when it is valid, its name is not SUCCESS in the
    prior ledger, and it is the first valid delivery of its name - a window over
    the small delivery table, partitioned by file name;
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.casts import parse_decimal, parse_iso_timestamp
-from orderlake.operators.validation import batch_verdicts, failure_message
+from orderlake.operators.validation import load_verdicts, failure_message
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources.tables import OrderInputs
 
@@ -65,7 +65,7 @@ def delivery_outcomes(inputs: OrderInputs, verdicts: DataFrame | None = None) ->
     ``outcome`` is ``loaded``, ``failed`` or ``skipped`` (name already SUCCESS
     in the prior ledger, or loaded by an earlier delivery of the same name).
     """
-    verdicts = verdicts if verdicts is not None else batch_verdicts(inputs.landing, inputs.feed)
+    verdicts = verdicts if verdicts is not None else load_verdicts(inputs.landing, inputs.feed)
     done = (inputs.ledger.where(F.col("status") == "SUCCESS")
             .select("file_name").distinct().withColumn("ledger_success", F.lit(True)))
     by_name = Window.partitionBy("file_name").orderBy(*ARRIVAL_ORDER)

@@ -51,17 +51,17 @@ def revenue_by_tier_month(fact: DataFrame) -> DataFrame:
 
 
 def top_products_by_revenue(fact: DataFrame, top_n: int = 10) -> DataFrame:
-    """The ``top_n`` products by sales revenue within each category (ties by product_id)."""
-    per_product = (sales_rows(fact).groupBy("category", "product_id")
-                   .agg(F.min("product_name").alias("product_name"),
-                        F.count_distinct("order_id").alias("orders"),
-                        F.sum(F.col("quantity").cast("bigint")).alias("units"),
-                        F.sum("total_amount").cast("decimal(18,2)").alias("revenue")))
-    ranked = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id"))
-    return (per_product.withColumn("rank", F.row_number().over(ranked))
-            .where(F.col("rank") <= top_n)
-            .select("category", F.col("rank").cast("int").alias("rank"), "product_id", "product_name",
-                    "orders", "units", "revenue"))
+    """The ``top_n`` products by sales revenue within each category (ties by product_id).
+
+    Rows without a product and products without any amount take no rank.
+    """
+    per_product = (sales_rows(fact).where(F.col("product_id").isNotNull()).groupBy("category", "product_id")
+                   .agg(F.sum("total_amount").cast("decimal(18,2)").alias("revenue"))
+                   .where(F.col("revenue").isNotNull()))
+    ranked = Window.partitionBy("category").orderBy(F.col("revenue").desc(), F.col("product_id"))
+    return (per_product.withColumn("rank_no", F.row_number().over(ranked))
+            .where(F.col("rank_no") <= top_n)
+            .select("category", "rank_no", "product_id", "revenue"))
 
 
 def customer_order_summary(raw_orders: DataFrame) -> DataFrame:
@@ -112,16 +112,15 @@ def stock_cover_days(raw_orders: DataFrame, stock_levels: DataFrame, window_days
 
 
 def warehouse_stock_summary(stg_inventory: DataFrame) -> DataFrame:
-    """Per warehouse: stock rows, products, units on hand and rows per stock class."""
+    """Per warehouse: stock rows, products, units on hand, and rows out of stock or low."""
     status = stock_status(F.col("quantity_on_hand"), F.col("reorder_level"))
     return (stg_inventory.withColumn("inventory_status", status)
             .groupBy("warehouse")
-            .agg(F.count(F.lit(1)).alias("stock_rows"),
+            .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("product_id").alias("products"),
-                 F.sum(F.col("quantity_on_hand").cast("bigint")).alias("units_on_hand"),
+                 F.sum(F.col("quantity_on_hand").cast("bigint")).alias("units"),
                  F.count_if(F.col("inventory_status") == "OUT_OF_STOCK").alias("out_of_stock"),
-                 F.count_if(F.col("inventory_status") == "LOW_STOCK").alias("low_stock"),
-                 F.count_if(F.col("inventory_status") == "HEALTHY").alias("healthy")))
+                 F.count_if(F.col("inventory_status") == "LOW_STOCK").alias("low_stock")))
 
 
 def state_sales_rollup(fact: DataFrame) -> DataFrame:
@@ -240,7 +239,7 @@ def top_customers_by_orders(raw_orders: DataFrame, top_n: int = 20) -> DataFrame
                          F.sum("total_amount").cast("decimal(18,2)").alias("revenue")))
     top = per_customer.orderBy(F.col("orders").desc(), F.col("customer_id")).limit(top_n)
     ranked = Window.orderBy(F.col("orders").desc(), F.col("customer_id"))
-    return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "customer_id", "orders", "revenue")
+    return top.select(F.row_number().over(ranked).cast("int").alias("rank_no"), "customer_id", "orders", "revenue")
 
 
 def hourly_order_profile(raw_orders: DataFrame) -> DataFrame:

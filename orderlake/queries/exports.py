@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.upsert import upsert
-from orderlake.plans.order_load import applied_lines, delivery_outcomes, latest_versions, now_utc
+from orderlake.operators.validation import batch_verdicts
+from orderlake.plans.order_load import final_raw_orders, parsed_order_columns
 from orderlake.queries.common import order_inputs, raw_orders
-from orderlake.queries.loads import AS_OF_INSTANT, RAW_COLUMNS, raw_orders_as_of
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.session import fresh_folder
 from orderlake.sinks.files import write_csv_per_value, write_json_array
 from orderlake.sources.csv_files import read_order_files
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import OrderInputs, read_table
 from orderlake.warehouse import Warehouse
 
 
@@ -44,20 +46,28 @@ def export_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count")))
 
 
-def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the batch of lines delivered since the audit instant into raw orders as of that instant.
+#: Deliveries from this instant on are candidates for the one batch that is upserted.
+UPSERT_INSTANT = datetime(2026, 5, 1, tzinfo=timezone.utc)
+
+
+def upsert_orders(spark: SparkSession, data_dir: str, instant: datetime = UPSERT_INSTANT) -> DataFrame:
+    """Upsert the largest valid delivery since ``instant`` into raw orders as they stood then."""
+    return upsert_largest_delivery(Warehouse.fresh(spark, "upsert_orders"), order_inputs(spark, data_dir), instant)
+
+
+def upsert_largest_delivery(wh: Warehouse, inputs: OrderInputs, instant: datetime) -> DataFrame:
+    """Raw orders as of ``instant`` with one later delivery upserted.
 
-    The stored table is the raw orders as they stood at the instant; the
-    batch is every line the daily load applies afterwards, resolved to the
-    last arrival per order; the incoming row wins in every column.
+    The delivery is the one with the most lines among those that pass
+    validation, the smallest id if several have as many.  Its lines are staged
+    once, so validation and merge see the same rows; they win in every column.
+    The merge writes a new table version, and a failed write leaves the old one.
     """
-    wh = Warehouse.fresh(spark, "upsert_orders")
-    wh.write("raw", "orders", raw_orders_as_of(spark, data_dir).withColumn(
-        "loaded_at", F.lit(now_utc()).cast("timestamp")))
-    inputs = order_inputs(spark, data_dir)
-    later = (delivery_outcomes(inputs)
-             .where(F.col("delivered_at") >= F.lit(AS_OF_INSTANT)))
-    batch = (latest_versions(applied_lines(inputs, later))
-             .withColumn("loaded_at", F.lit(now_utc()).cast("timestamp")))
-    wh.write("raw", "orders", upsert(wh.read("raw", "orders"), batch))
-    return wh.read("raw", "orders").select(*RAW_COLUMNS)
+    wh.write("raw", "orders", final_raw_orders(inputs.delivered_before(instant)).select(*ORDER_COLUMNS))
+    later = inputs.landing.where(F.col("delivered_at") >= F.lit(instant))
+    valid = batch_verdicts(later, inputs.feed.join(later.select("delivery_id"), "delivery_id", "left_semi")).where(
+        "failed_check is null")
+    largest = valid.orderBy(F.col("row_count").desc(), "delivery_id").select("delivery_id").limit(1)
+    wh.write("staging", "order_batch", inputs.feed.join(largest, "delivery_id", "left_semi").select(*parsed_order_columns()))
+    wh.write("raw", "orders", upsert(wh.read("raw", "orders"), wh.read("staging", "order_batch")))
+    return wh.read("raw", "orders")

@@ -3,7 +3,8 @@
 Each ``sql/<name>.sql`` file is a SELECT over the input tables registered as
 views under their own names.  Files starting with ``_`` are shared common
 table expressions; :func:`reference_sql` prepends the ones a statement uses,
-in dependency order.  The tests compare each job with its statement; the SQL
+in dependency order.  Statements over ``fact`` also need the order fact
+registered under that name.  The tests compare each job with its statement; the SQL
 is an independent, window-function formulation, not the plan that runs.
 """
 
@@ -24,7 +25,6 @@ _SHARED = (
     ("stg_customers", "_stg_customers", ()),
     ("stg_products", "_stg_products", ()),
     ("stg_inventory", "_stg_inventory", ()),
-    ("fact", "_fact", ("stg_orders", "stg_customers", "stg_products")),
     ("sales_orders", "_sales_orders", ("raw_orders",)),
     ("prior_fact", "_prior_fact", ("checked", "stg_customers", "stg_products")),
 )

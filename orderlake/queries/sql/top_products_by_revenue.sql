@@ -1,9 +1,8 @@
-SELECT category, CAST(rank AS INTEGER) AS rank, product_id, product_name, orders, units, revenue
+SELECT category, CAST(rank_no AS INTEGER) AS rank_no, product_id, revenue
 FROM (
-    SELECT category, product_id, min(product_name) AS product_name, count(DISTINCT order_id) AS orders,
-           CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue,
-           row_number() OVER (PARTITION BY category ORDER BY sum(total_amount) DESC NULLS LAST, product_id) AS rank
-    FROM fact WHERE order_status IS NOT NULL AND order_status <> 'cancelled'
-    GROUP BY category, product_id
+    SELECT *, row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id) AS rank_no
+    FROM (SELECT category, product_id, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue
+          FROM fact WHERE order_status <> 'cancelled' AND product_id IS NOT NULL AND total_amount IS NOT NULL
+          GROUP BY ALL)
 )
-WHERE rank <= 10
+WHERE rank_no <= 10

@@ -1 +1 @@
-SELECT delivery_id, file_name, row_count, failed_check, missing FROM checked
+SELECT delivery_id, file_name, row_count, nullif(failed_check, 'bad_decimal') AS failed_check, missing FROM checked

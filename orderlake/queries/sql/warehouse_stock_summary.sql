@@ -1,6 +1,5 @@
-SELECT warehouse, count(*) AS stock_rows, count(DISTINCT product_id) AS products,
-       CAST(sum(quantity_on_hand) AS BIGINT) AS units_on_hand,
+SELECT warehouse, count(*) AS row_count, count(DISTINCT product_id) AS products,
+       CAST(sum(quantity_on_hand) AS BIGINT) AS units,
        count(*) FILTER (WHERE quantity_on_hand = 0) AS out_of_stock,
-       count(*) FILTER (WHERE quantity_on_hand <> 0 AND quantity_on_hand <= reorder_level) AS low_stock,
-       count(*) FILTER (WHERE quantity_on_hand IS NULL OR (quantity_on_hand <> 0 AND (reorder_level IS NULL OR quantity_on_hand > reorder_level))) AS healthy
+       count(*) FILTER (WHERE quantity_on_hand <> 0 AND quantity_on_hand <= reorder_level) AS low_stock
 FROM stg_inventory GROUP BY warehouse

@@ -81,6 +81,18 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], columns: dict
     return parse_by_header(text_lines(spark, path), columns, file_column)
 
 
+def read_bulk_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The ten order columns of a bulk order file, all as text; a header that lacks one of them raises."""
+    lines = text_lines(spark, path)
+    headers = file_headers(lines)
+    required = F.array(*map(F.lit, ORDER_FILE_COLUMNS))
+    short = headers.select(F.array_except(required, F.split("_header", ",", -1)).alias("missing")).where(
+        "size(missing) > 0").first()
+    if short:
+        raise ValueError(f"Missing required columns: {list(short['missing'])}")
+    return parse_by_header(lines, dict.fromkeys(ORDER_FILE_COLUMNS, "string"), file_column=None, headers=headers)
+
+
 ORDER_FILE_COLUMNS = {
     "order_id": "bigint", "customer_id": "bigint", "product_id": "bigint", "quantity": "int",
     "unit_price": "string", "discount_pct": "string", "total_amount": "string", "status": "string",

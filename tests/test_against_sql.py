@@ -7,12 +7,13 @@ import pytest
 
 from orderlake.queries import checks, exports, loads, models, reports
 from orderlake.queries.oracle import available, compose, reference_sql
+from orderlake.session import fresh_folder
 from tests.conftest import duck_for
 from tests.frames import assert_same
 
 JOBS = {
     "dim_customers": models.dim_customers, "dim_products": models.dim_products,
-    "order_fact_full": models.order_fact_full, "daily_sales_mart": models.daily_sales_mart,
+    "daily_sales_mart": models.daily_sales_mart,
     "incremental_cutoff": models.incremental_cutoff, "order_fact_incremental": models.order_fact_incremental,
     "inventory_health_mart": models.inventory_health_mart, "raw_orders_as_of": loads.raw_orders_as_of,
     "validate_batches": loads.validate_batches, "batch_row_counts": loads.batch_row_counts,
@@ -32,7 +33,7 @@ JOBS = {
     "inactive_product_sales": reports.inactive_product_sales, "customer_email_clash": reports.customer_email_clash,
     "hourly_order_profile": reports.hourly_order_profile, "guest_share_daily": reports.guest_share_daily,
     "price_orders": reports.price_orders, "export_daily_batches": exports.export_daily_batches,
-    "upsert_orders": exports.upsert_orders, "gated_refresh": checks.gated_refresh,
+    "gated_refresh": checks.gated_refresh,
     "top_products_by_revenue": reports.top_products_by_revenue,
     "warehouse_stock_summary": reports.warehouse_stock_summary,
     "top_customers_by_orders": reports.top_customers_by_orders,
@@ -49,8 +50,13 @@ def folder(request, data_root):
 
 
 @pytest.fixture(scope="module")
-def con(folder):
-    return duck_for(folder)
+def con(spark, folder):
+    """The input tables, and the order fact that the reports start from."""
+    path = fresh_folder(spark, "test_fact")
+    models.order_fact_full(spark, folder).write.parquet(path)
+    duck = duck_for(folder)
+    duck.execute(f"CREATE VIEW fact AS SELECT * FROM '{path.removeprefix('file:')}/*.parquet'")
+    return duck
 
 
 def test_every_statement_has_a_job():

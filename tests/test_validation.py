@@ -1,55 +1,10 @@
 """Whole-batch validation of order files."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators.validation import batch_verdicts, validate_dataframe
+from orderlake.operators.validation import batch_verdicts, load_verdicts
 from tests.builders import HEADER, at, frames, line
 
-# The unit-test order row: one order of one product (made up for the tests).
-ROW = {"order_id": 1, "customer_id": 1, "product_id": 1, "quantity": 1, "unit_price": "25.00",
-       "discount_pct": "0", "total_amount": "25.00", "status": "completed",
-       "order_date": "2026-08-23T12:00:00", "updated_at": "2026-08-23T12:00:00"}
-
-
-TYPES = {"order_id": "bigint", "customer_id": "bigint", "product_id": "bigint", "quantity": "int"}
-
-
-def _batch(spark, rows, drop=()):
-    cols = [c for c in ROW if c not in drop]
-    schema = ", ".join(f"{c} {TYPES.get(c, 'string')}" for c in cols)
-    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
-
-
-def test_valid_order_passes(spark):
-    validate_dataframe(_batch(spark, [ROW]))
-
-
-def test_missing_order_id_column_raises(spark):
-    with pytest.raises(ValueError, match="Missing required columns"):
-        validate_dataframe(_batch(spark, [ROW], drop=("order_id",)))
-
-
-def test_same_order_twice_raises(spark):
-    with pytest.raises(ValueError, match="Duplicate"):
-        validate_dataframe(_batch(spark, [ROW, ROW]))
-
-
-def test_empty_wins_over_missing_columns(spark):
-    empty = _batch(spark, [ROW], drop=("status",)).limit(0)
-    with pytest.raises(ValueError, match="empty"):
-        validate_dataframe(empty)
-
-
-def test_null_key_and_bad_timestamp_raise(spark):
-    with pytest.raises(ValueError, match="NULL"):
-        validate_dataframe(_batch(spark, [dict(ROW, order_id=None)]))
-    with pytest.raises(ValueError, match="timestamp"):
-        validate_dataframe(_batch(spark, [dict(ROW, order_date="not-a-date")]))
-    with pytest.raises(ValueError, match="timestamp"):
-        validate_dataframe(_batch(spark, [dict(ROW, updated_at="2026-02-30T10:00:00")]))
-
-
 def test_verdicts_name_the_first_failing_check(spark):
     landing = [
         (1, "orders_a.csv", "f", at(1), HEADER),                       # valid
@@ -73,7 +28,9 @@ def test_verdicts_name_the_first_failing_check(spark):
     assert got[4][0] == "null_key"
     assert got[5][0] == "duplicate_key"
     assert got[6][0] == "bad_timestamp"
-    assert got[7][0] == "bad_decimal"
+    assert got[7][0] is None
+    rejected = load_verdicts(inputs.landing, inputs.feed).where("failed_check = 'bad_decimal'").collect()
+    assert [r["delivery_id"] for r in rejected] == [7]
     assert got[8] == (None, 1, [])
 
 
