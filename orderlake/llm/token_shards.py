@@ -10,6 +10,7 @@ any token, counts a token in any range and finds its occurrences.
 from __future__ import annotations
 
 import io
+import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.store import stored
 
-#: A shard closes once it has this many tokens; about 10 MB.
-SHARD_TOKENS = 4_000_000
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: A shard closes once it has this many tokens; about 2.5 MB.
+SHARD_TOKENS = 1_000_000
+#: Words whose ids a worker remembers before it starts afresh; about 40 MB.
+REMEMBERED = 200_000
 
 
 class WaveletMatrix:
@@ -122,6 +123,8 @@ class _Encoder:
     """Token ids by the ``tokenizers`` library; words are encoded once where white space only separates them."""
 
     def __init__(self, definition: str):
+        # Spark already runs a worker per core; the library's own threads would each hold memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
