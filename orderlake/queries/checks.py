@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.jobs.bootstrap import replace_table
+from orderlake.jobs.daily_load import DailyOrderLoad
 from orderlake.jobs.refresh import GatedRefresh
+from orderlake.jobs.scheduled import FAILURES, RunFailed, load_and_refresh
 from orderlake.operators import quality
 from orderlake.plans import models
 from orderlake.plans.order_load import now_utc
-from orderlake.queries.common import raw_orders, staged
+from orderlake.queries.common import order_inputs, raw_orders, staged
 from orderlake.sources.tables import read_table
 from orderlake.warehouse import Warehouse
 
@@ -64,13 +66,32 @@ def run_quality_gate(wh: Warehouse, built: dict[str, DataFrame]) -> DataFrame:
 
 def load_raw_tables(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     """Raw orders from the daily load plus the three replaced source snapshots."""
+    wh.write("raw", "orders", raw_orders(spark, data_dir))
+    load_source_snapshots(spark, data_dir, wh)
+
+
+def load_source_snapshots(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
+    """Replace the raw customers, products and inventory by their current snapshots."""
     stamp = now_utc()
-    wh.write("raw", "orders", raw_orders(spark, data_dir, stamp))
     replace_table(wh, "raw", "customers", read_table(spark, data_dir, "customer_accounts"), stamp)
     replace_table(wh, "raw", "products", read_table(spark, data_dir, "catalog_products"), stamp)
     replace_table(wh, "raw", "inventory", read_table(spark, data_dir, "stock_levels"), stamp)
 
 
+def scheduled_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load everything waiting and refresh the warehouse; one row per failed file, failed check and skipped model."""
+    inputs = order_inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark, "scheduled_run", catalog=True)
+    load_source_snapshots(spark, data_dir, wh)
+    load = DailyOrderLoad(wh)
+    load.seed_ledger(inputs.ledger)
+    try:
+        load_and_refresh(load, inputs.landing, inputs.feed)
+    except RunFailed:
+        pass  # the failures are stored
+    return wh.read(*FAILURES)
+
+
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the nine models behind the fourteen checks; one outcome row per node."""
     wh = Warehouse.fresh(spark, "gated_refresh", catalog=True)

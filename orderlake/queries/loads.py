@@ -7,10 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.jobs.daily_load import DailyOrderLoad
+from orderlake.jobs.daily_load import DailyOrderLoad, LoadFailed
 from orderlake.operators.keys import continue_keys
-from orderlake.plans import batches, history
-from orderlake.plans.order_load import final_ledger, final_raw_orders
+from orderlake.plans import batches, history, planning
+from orderlake.plans.order_load import final_raw_orders
 from orderlake.queries.common import order_inputs, raw_orders
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.warehouse import Warehouse
@@ -32,7 +32,19 @@ def daily_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the daily load processed every delivery, starting from the given ledger."""
-    return final_ledger(order_inputs(spark, data_dir))
+    inputs = order_inputs(spark, data_dir)
+    job = DailyOrderLoad(Warehouse.fresh(spark, "daily_load_ledger"))
+    job.seed_ledger(inputs.ledger)
+    try:
+        job.run(inputs.landing, inputs.feed, raise_on_failure=True)
+    except LoadFailed:
+        pass  # the ledger names every rejected file
+    return job.ledger()
+
+
+def missing_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business days of each store feed without a loaded order file."""
+    return planning.missing_order_days(order_inputs(spark, data_dir))
 
 
 def raw_orders_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_OF_INSTANT) -> DataFrame:

@@ -60,6 +60,8 @@ def compose(body: str) -> str:
     if not ctes:
         return body
     prefix = "WITH " + ",\n".join(ctes)
+    if body[:15].upper() == "WITH RECURSIVE ":
+        return prefix.replace("WITH ", "WITH RECURSIVE ", 1) + ",\n" + body[15:]
     if body[:5].upper() == "WITH ":
         return prefix + ",\n" + body[5:]
     return prefix + "\n" + body

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import models, reports
+from orderlake.plans import models, planning, reports
 from orderlake.queries.common import raw_orders, staged
 from orderlake.sources.tables import read_table
 
@@ -93,3 +93,18 @@ def guest_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_orders(raw_orders(spark, data_dir), staged(spark, data_dir)["stg_products"])
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many first-time buyers of a month order again in later months, and what they spend."""
+    return planning.cohort_retention(raw_orders(spark, data_dir))
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that belong to one person, going by shared email addresses."""
+    return planning.customer_identity_groups(read_table(spark, data_dir, "customer_accounts"))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit sales of each product in the next 28 days, with a backtest on the last 28."""
+    return planning.demand_forecast(raw_orders(spark, data_dir))

@@ -37,6 +37,8 @@ JOBS = {
     "top_products_by_revenue": reports.top_products_by_revenue,
     "warehouse_stock_summary": reports.warehouse_stock_summary,
     "top_customers_by_orders": reports.top_customers_by_orders,
+    "cohort_retention": reports.cohort_retention, "customer_identity_groups": reports.customer_identity_groups,
+    "missing_order_days": loads.missing_order_days,
 }
 
 #: Statements that leave out a column whose value is open (a load instant).
