@@ -70,6 +70,17 @@ class WaveletMatrix:
             found = found << np.uint32(1) | bit.astype(np.uint32)
         return found
 
+    def all_tokens(self) -> np.ndarray:
+        """Every token in order, by undoing the sort of one plane after the other."""
+        found = np.zeros(self.size, np.uint32)
+        for level in range(len(self.planes) - 1, -1, -1):
+            ones = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").view(bool)
+            above = np.empty_like(found)
+            above[~ones] = found[:self.zeros[level]]
+            above[ones] = found[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            found = above
+        return found
+
     def _range(self, token: int, start: int, end: int) -> np.ndarray:
         """Where a token's occurrences between two positions lie after the last plane."""
         span = np.array([start, end])
@@ -129,19 +140,36 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = not self._encoded([" \n\t\r"])[0]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one call for all where every word has one id that ends a word."""
+        ids = np.frombuffer(self._encoded([" ".join(words)])[0], "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+        if len(ends) != len(words) or ends[-1] != len(ids):
+            return self._encoded(words)
+        packed = ids.tobytes()
+        return [packed[4 * a:4 * b] for a, b in zip([0, *ends], ends)]
+
     def __call__(self, text: str) -> bytes:
         if not self.by_word:
             return self._encoded([text])[0]
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := list(set(words).difference(self.known)):
-            self.known.update(zip(new, self._encoded(new)))
+        new = set(words).difference(self.known)
+        for encode, some in ((self._words, [w for w in new if w.isalpha()]),
+                             (self._encoded, [w for w in new if not w.isalpha()])):
+            if some:
+                self.known.update(zip(some, encode(some)))
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -192,7 +220,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             for content in filter(None, files["content"]):
                 docs, matrix = open_shard(content)
                 starts = np.concatenate([[0], docs["ends"][:-1]])
-                tokens = matrix.tokens(np.arange(matrix.size)).astype("<u4").tobytes()
+                tokens = matrix.all_tokens().astype("<u4").tobytes()
                 sums = [zlib.crc32(tokens[4 * a:4 * b]) for a, b in zip(starts, docs["ends"])]
                 yield pd.DataFrame({
                     "part": int(docs["order"][0]), "number": int(docs["order"][1]), "size": matrix.size,
