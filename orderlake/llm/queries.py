@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import (decontamination, host_quality, repeated_text, secret_scan, simhash_dedup, source_mix, token_counts,
                            token_shards, warc)
-from orderlake.llm.store import stored
-from orderlake.session import fresh_folder
+from orderlake.session import fresh_folder, stored
 from orderlake.sources.tables import read_table
 
 
