@@ -11,7 +11,9 @@ document with a smaller id.  Nothing is compared pair by pair:
 * Where different runs share an anchor, as at the edges of a passage, the
   strings in them are compared one by one.
 
-Strings and runs are compared by 64-bit hashes.
+Strings and runs are compared by 64-bit hashes.  A task settles what its own
+documents repeat before anything is shuffled, so a passage that a third of all
+documents share leaves each task as few rows.
 """
 
 from __future__ import annotations
@@ -20,8 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.session import stored
@@ -29,65 +30,150 @@ from orderlake.session import stored
 
 #: Bytes of the short strings whose hashes serve as anchors.
 ANCHOR = 16
+#: Bytes of text hashed at once; a longer text is hashed by itself.
+CHUNK = 1 << 18
+#: Rows that a task gathers before it settles repeats among them.
+ROWS = 1 << 18
 
 
-def runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors and first positions of the runs of a text; the last position closes the last run."""
-    n = len(text) - length + 1
-    if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values over the whole range, one to one and in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def _short_hashes(text: bytes) -> np.ndarray:
+    """Hash of the :data:`ANCHOR` bytes from each position on."""
     octets = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), 8)
     eight = np.ascontiguousarray(octets).view("<u8").ravel()
-    low = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    low ^= low >> np.uint64(29)
-    low *= np.uint64(0xBF58476D1CE4E5B9)
-    low ^= low >> np.uint64(32)
-    width, wanted = 1, length - ANCHOR + 1
+    return _mixed(_mixed(eight[:-8] + np.uint64(0x9E3779B97F4A7C15)) + eight[8:])
+
+
+def _hashes(short: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each string from ``starts`` to ``ends``, made of the short strings that cover it."""
+    hashes = (ends - starts).astype(np.uint64)
+    left = np.arange(len(starts))
+    offset = 0
+    while len(left):
+        at = np.minimum(starts[left] + offset, ends[left] - ANCHOR)
+        hashes[left] = _mixed(hashes[left] * np.uint64(0x9E3779B97F4A7C15) + short[at])
+        offset += ANCHOR
+        left = left[starts[left] + offset < ends[left]]
+    return hashes
+
+
+def _runs(short: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Document number, anchor, start and end of the runs of joined texts; ``bounds`` are the texts' limits."""
+    low, width, wanted = short, 1, length - ANCHOR + 1
     while width < wanted:  # minimum over ever wider stretches
         step = min(width, wanted - width)
         low = np.minimum(low[:-step], low[step:])
         width += step
-    starts = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1])
-    return low[starts], np.append(starts, n)
+    long_enough = np.flatnonzero(np.diff(bounds) >= length)
+    begins = np.union1d(np.flatnonzero(low[1:] != low[:-1]) + 1, bounds[long_enough])
+    doc = np.searchsorted(bounds, begins, "right") - 1
+    stops = np.minimum(np.append(begins[1:], len(low)), bounds[doc + 1] - length + 1)
+    inside = begins < stops  # other strings would reach into the next text
+    return doc[inside], low[begins[inside]], begins[inside], stops[inside] + length - 1
+
 
+def _chunks(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Rows with about :data:`CHUNK` bytes of text, the texts' limits when joined, and their short hashes."""
+    sizes = np.fromiter(map(len, rows["text"]), np.int64, len(rows))
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+        joined = b"".join(rows["text"].iloc[a:b])
+        if len(joined) >= ANCHOR:
+            yield rows.iloc[a:b], np.concatenate([[0], np.cumsum(sizes[a:b])]), _short_hashes(joined)
 
-def _signed(values) -> np.ndarray:
-    return np.asarray(values, np.uint64).view(np.int64)
+
+def _settled(frames: Iterator[pd.DataFrame], value: str, group: str) -> Iterator[pd.DataFrame]:
+    """Mark rows whose ``value`` a smaller id in the same task has, and take them out of their ``group``.
+
+    They get a group of their own, so only the smallest id of a task meets
+    those of other tasks.
+    """
+    def marked() -> pd.DataFrame:
+        rows = pd.concat(held, ignore_index=True)
+        ids, values = rows["id"].to_numpy(), rows[value].to_numpy()
+        order = np.lexsort((ids, values))
+        ordered = values[order]
+        first = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
+        lowest = np.empty_like(ids)
+        lowest[order] = np.repeat(ids[order[first]], np.diff(np.append(first, len(ids))))
+        rows["settled"] = ids > lowest
+        own = _mixed(_mixed(ids.astype(np.uint64)) + rows["start"].to_numpy().astype(np.uint64)).view(np.int64)
+        rows[group] = np.where(rows["settled"], own, rows[group])
+        return rows
+
+    held, count = [], 0
+    for frame in frames:
+        held.append(frame)
+        count += len(frame)
+        if count >= ROWS:
+            yield marked()
+            held, count = [], 0
+    if count:
+        yield marked()
 
 
 def removed_spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """Spans to remove from rows of ``id``, ``key`` and ``text`` (binary), as ``id``, ``key``, ``start``, ``end``."""
+    """Spans to remove from rows of ``id``, ``key`` and ``text`` (binary), as ``id``, ``key``, ``start``, ``end``.
+
+    Rows with a negative ``key`` take no part.
+    """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for doc, key, text in zip(rows["id"], rows["key"], rows["text"]):
-                anchors, ends = runs(text, length)
-                if len(anchors):
-                    starts, ends = ends[:-1], ends[1:] + length - 1
-                    whole = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                    yield pd.DataFrame({"id": doc, "key": key, "anchor": _signed(anchors), "run": _signed(whole),
-                                        "start": starts, "end": ends})
-
-    parts = docs.mapInPandas(cut, "id long, key long, anchor long, run long, start int, end int")
+        def frames() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for rows, bounds, short in _chunks(batch):
+                    if bounds[-1] >= length:
+                        doc, anchors, starts, ends = _runs(short, bounds, length)
+                        yield pd.DataFrame({
+                            "id": rows["id"].to_numpy()[doc], "key": rows["key"].to_numpy()[doc],
+                            "anchor": anchors.view(np.int64), "run": _hashes(short, starts, ends).view(np.int64),
+                            "start": starts - bounds[doc], "end": ends - bounds[doc]})
+
+        return _settled(frames(), "run", "anchor")
+
+    parts = docs.where("key >= 0").mapInPandas(
+        cut, "id long, key long, anchor long, run long, start int, end int, settled boolean")
     by_anchor = Window.partitionBy("anchor")
-    judged = stored(parts.withColumn("first", F.min("id").over(Window.partitionBy("anchor", "run")))
-                    .withColumn("differ", F.min("run").over(by_anchor) != F.max("run").over(by_anchor))
-                    .where("first < id or differ").drop("anchor", "run", "differ"), "runs")
-    span = F.struct("start", "end")
-    open_ = judged.where("first = id").groupBy("id", "key").agg(F.collect_list(span).alias("open"))
+    judged = stored(parts.withColumn("differ", F.min("run").over(by_anchor) != F.max("run").over(by_anchor))
+                    .withColumn("first", F.min("id").over(Window.partitionBy("anchor", "run")))
+                    .withColumn("gone", F.expr("settled or first < id")).where("gone or differ")
+                    .select("id", "key", "start", "end", "gone"), "runs")
+    open_ = judged.where("not gone").groupBy("id", "key").agg(F.collect_list(_packed("start", "end")).alias("open"))
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for doc, key, text, spans in zip(rows["id"], rows["key"], rows["text"], rows["open"]):
-                at = [i for s in spans for i in range(s["start"], s["end"] - length + 1)]
-                yield pd.DataFrame({"id": doc, "key": key, "start": at, "string": _signed(
-                    [xxhash.xxh3_64_intdigest(text[i:i + length]) for i in at])})
-
-    single = docs.join(open_, ["id", "key"]).mapInPandas(strings, "id long, key long, start int, string long")
-    single = single.withColumn("first", F.min("id").over(Window.partitionBy("string"))).where("first < id")
-    return judged.where("first < id").select("id", "key", "start", "end").unionByName(
+        def frames() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for rows, bounds, short in _chunks(batch):
+                    spans = np.concatenate(rows["open"].to_list())
+                    doc = np.repeat(np.arange(len(rows)), rows["open"].map(len))
+                    starts, counts = spans >> 32, (spans & 0xFFFFFFFF) - (spans >> 32) - length + 1
+                    doc, begin = np.repeat(doc, counts), np.repeat(starts - np.cumsum(counts) + counts, counts)
+                    begin += np.arange(len(begin))
+                    at = begin + bounds[doc]
+                    yield pd.DataFrame({"id": rows["id"].to_numpy()[doc], "key": rows["key"].to_numpy()[doc],
+                                        "start": begin, "string": _hashes(short, at, at + length).view(np.int64)})
+
+        return _settled(frames(), "string", "string")
+
+    single = docs.join(open_, ["id", "key"]).mapInPandas(
+        strings, "id long, key long, start int, string long, settled boolean")
+    single = single.withColumn("first", F.min("id").over(Window.partitionBy("string"))).where("settled or first < id")
+    return judged.where("gone").select("id", "key", "start", "end").unionByName(
         single.select("id", "key", "start", (F.col("start") + length).alias("end")))
 
 
+def _packed(start: str, end: str) -> Column:
+    """A span as one number."""
+    return F.shiftleft(F.col(start).cast("long"), 32) + F.col(end)
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes.
 
@@ -97,10 +183,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     takes nothing from others.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.crc32(text).alias("key"), text.cast("binary").alias("text"))
-    spans = removed_spans(rows.where("id is not null"), length).groupBy("id", "key").agg(
-        # One number per span; no document has more of them than bytes.
-        F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans"))
+    doc = F.col(id_col).cast("long")
+    # Without nulls, both joins with the texts have the same plan on this side, and Spark shuffles the texts once.
+    rows = docs.select(F.coalesce(doc, F.lit(0)).alias("id"), F.when(doc.isNull(), -1).otherwise(F.crc32(text)).alias("key"),
+                       text.cast("binary").alias("text"))
+    spans = removed_spans(rows, length).groupBy("id", "key").agg(
+        F.collect_list(_packed("start", "end")).alias("spans"))  # no document has more of them than bytes
 
     @F.pandas_udf("n_spans long, kept binary")
     def keep(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -118,7 +206,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found.append((begins, np.frombuffer(text, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(found, columns=["n_spans", "kept"])
 
-    done = rows.join(spans, ["id", "key"], "left").select("id", F.octet_length("text").cast("long").alias("n_bytes"),
-                                                          keep("text", "spans").alias("result"))
+    done = rows.join(spans, ["id", "key"], "left").select(
+        F.when(F.col("key") >= 0, F.col("id")).alias("id"), F.octet_length("text").cast("long").alias("n_bytes"),
+        keep("text", "spans").alias("result"))
     return done.select(F.col("id").alias(id_col), "n_bytes", (F.col("n_bytes") - F.octet_length("result.kept"))
                        .alias("n_removed"), "result.n_spans", "result.kept")
