@@ -9,7 +9,9 @@ document with a smaller id.  Nothing is compared pair by pair:
 * A run that an earlier document has as a whole goes as a whole.  This settles
   copies, near copies and the inside of copied passages.
 * Where different runs share an anchor, as at the edges of a passage, the
-  strings in them are compared one by one.
+  strings in them are compared one by one.  A common string also reaches over
+  the bytes before or after the anchor, so runs that have neither in common
+  with another are left out.
 
 Strings and runs are compared by 64-bit hashes.  A task settles what its own
 documents repeat before anything is shuffled, so a passage that a third of all
@@ -80,6 +82,17 @@ def _runs(short: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarra
     return doc[inside], low[begins[inside]], begins[inside], stops[inside] + length - 1
 
 
+def _sides(short: np.ndarray, anchors: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+           length: int) -> tuple[np.ndarray, np.ndarray]:
+    """16 hash bits each of the bytes before and after a run's anchor, and whether the run has the anchor repeatedly."""
+    window = np.arange(length - ANCHOR + 1)
+    first = starts + np.argmax(short[starts[:, None] + window] == anchors[:, None], axis=1)
+    last = ends - ANCHOR - np.argmax(short[(ends - ANCHOR)[:, None] - window] == anchors[:, None], axis=1)
+    before, after = short[np.maximum(first - ANCHOR, 0)], short[np.minimum(first + ANCHOR, len(short) - 1)]
+    sides = (before >> np.uint64(48) << np.uint64(16)) + (after >> np.uint64(48))
+    return sides.astype(np.int64), first != last
+
+
 def _chunks(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """Rows with about :data:`CHUNK` bytes of text, the texts' limits when joined, and their short hashes."""
     sizes = np.fromiter(map(len, rows["text"]), np.int64, len(rows))
@@ -105,8 +118,7 @@ def _settled(frames: Iterator[pd.DataFrame], value: str, group: str) -> Iterator
         lowest = np.empty_like(ids)
         lowest[order] = np.repeat(ids[order[first]], np.diff(np.append(first, len(ids))))
         rows["settled"] = ids > lowest
-        own = _mixed(_mixed(ids.astype(np.uint64)) + rows["start"].to_numpy().astype(np.uint64)).view(np.int64)
-        rows[group] = np.where(rows["settled"], own, rows[group])
+        rows[group] = np.where(rows["settled"], (ids << 32) + rows["start"].to_numpy(), rows[group])
         return rows
 
     held, count = [], 0
@@ -125,23 +137,34 @@ def removed_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Rows with a negative ``key`` take no part.
     """
+    if length < 3 * ANCHOR - 1:  # a shorter string may reach over neither side of its anchor
+        raise ValueError(f"passages need at least {3 * ANCHOR - 1} bytes")
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def frames() -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for rows, bounds, short in _chunks(batch):
                     if bounds[-1] >= length:
                         doc, anchors, starts, ends = _runs(short, bounds, length)
+                        sides, several = _sides(short, anchors, starts, ends, length)
                         yield pd.DataFrame({
                             "id": rows["id"].to_numpy()[doc], "key": rows["key"].to_numpy()[doc],
+                            "sides": sides, "several": several,
                             "anchor": anchors.view(np.int64), "run": _hashes(short, starts, ends).view(np.int64),
                             "start": starts - bounds[doc], "end": ends - bounds[doc]})
 
         return _settled(frames(), "run", "anchor")
 
     parts = docs.where("key >= 0").mapInPandas(
-        cut, "id long, key long, anchor long, run long, start int, end int, settled boolean")
-    by_anchor = Window.partitionBy("anchor")
-    judged = stored(parts.withColumn("differ", F.min("run").over(by_anchor) != F.max("run").over(by_anchor))
+        cut, "id long, key long, sides long, anchor long, run long, start int, end int, several boolean, settled boolean")
+
+    def differ(*group: str | Column) -> Column:
+        same = Window.partitionBy("anchor", *group)
+        return F.min("run").over(same) != F.max("run").over(same)
+
+    repeated = F.max("several").over(Window.partitionBy("anchor"))
+    judged = stored(parts.withColumn("differ", (repeated & differ()) | differ(F.shiftright("sides", 16))
+                                     | differ(F.col("sides").bitwiseAND(F.lit(0xFFFF))))
                     .withColumn("first", F.min("id").over(Window.partitionBy("anchor", "run")))
                     .withColumn("gone", F.expr("settled or first < id")).where("gone or differ")
                     .select("id", "key", "start", "end", "gone"), "runs")
