@@ -10,8 +10,8 @@ document with a smaller id.  Nothing is compared pair by pair:
   copies, near copies and the inside of copied passages.
 * Where different runs share an anchor, as at the edges of a passage, the
   strings in them are compared one by one.  A common string also reaches over
-  the bytes before or after the anchor, so runs that have neither in common
-  with another are left out.
+  the bytes before or after the anchor, so only strings on a side that
+  another run has too take part.
 
 Strings and runs are compared by 64-bit hashes.  A task settles what its own
 documents repeat before anything is shuffled, so a passage that a third of all
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from orderlake.session import stored
 
 
-#: Bytes of the short strings whose hashes serve as anchors.
-ANCHOR = 16
+#: Bytes of the short strings whose hashes serve as anchors, 9 to 16: two words of eight bytes cover them.
+ANCHOR = 12
 #: Bytes of text hashed at once; a longer text is hashed by itself.
 CHUNK = 1 << 18
 #: Rows that a task gathers before it settles repeats among them.
@@ -51,7 +51,7 @@ def _short_hashes(text: bytes) -> np.ndarray:
     """Hash of the :data:`ANCHOR` bytes from each position on."""
     octets = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), 8)
     eight = np.ascontiguousarray(octets).view("<u8").ravel()
-    return _mixed(_mixed(eight[:-8] + np.uint64(0x9E3779B97F4A7C15)) + eight[8:])
+    return _mixed(_mixed(eight[:8 - ANCHOR] + np.uint64(0x9E3779B97F4A7C15)) + eight[ANCHOR - 8:])
 
 
 def _hashes(short: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -84,13 +84,16 @@ def _runs(short: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarra
 
 def _sides(short: np.ndarray, anchors: np.ndarray, starts: np.ndarray, ends: np.ndarray,
            length: int) -> tuple[np.ndarray, np.ndarray]:
-    """16 hash bits each of the bytes before and after a run's anchor, and whether the run has the anchor repeatedly."""
+    """What is around a run's anchor, and whether the run has the anchor repeatedly.
+
+    From the high bits down: how far into the run the anchor is, and 16 hash bits each of the bytes before and after.
+    """
     window = np.arange(length - ANCHOR + 1)
     first = starts + np.argmax(short[starts[:, None] + window] == anchors[:, None], axis=1)
     last = ends - ANCHOR - np.argmax(short[(ends - ANCHOR)[:, None] - window] == anchors[:, None], axis=1)
     before, after = short[np.maximum(first - ANCHOR, 0)], short[np.minimum(first + ANCHOR, len(short) - 1)]
     sides = (before >> np.uint64(48) << np.uint64(16)) + (after >> np.uint64(48))
-    return sides.astype(np.int64), first != last
+    return (first - starts << 32) + sides.astype(np.int64), first != last
 
 
 def _chunks(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -162,12 +165,19 @@ def removed_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         same = Window.partitionBy("anchor", *group)
         return F.min("run").over(same) != F.max("run").over(same)
 
-    repeated = F.max("several").over(Window.partitionBy("anchor"))
-    judged = stored(parts.withColumn("differ", (repeated & differ()) | differ(F.shiftright("sides", 16))
-                                     | differ(F.col("sides").bitwiseAND(F.lit(0xFFFF))))
-                    .withColumn("first", F.min("id").over(Window.partitionBy("anchor", "run")))
-                    .withColumn("gone", F.expr("settled or first < id")).where("gone or differ")
-                    .select("id", "key", "start", "end", "gone"), "runs")
+    anchor = F.col("start") + F.shiftright("sides", 32).cast("int")
+    sides = parts.withColumn("whole", F.max("several").over(Window.partitionBy("anchor")) & differ()).withColumn(
+        "before", F.col("whole") | differ(F.shiftright("sides", 16).bitwiseAND(F.lit(0xFFFF)))).withColumn(
+        "after", F.col("whole") | differ(F.col("sides").bitwiseAND(F.lit(0xFFFF))))
+    judged = stored(
+        sides.withColumn("first", F.min("id").over(Window.partitionBy("anchor", "run")))
+        .withColumn("gone", F.expr("settled or first < id")).where("gone or before or after")
+        .select("id", "key", "gone",
+                F.when(F.expr("gone or before"), F.col("start")).otherwise(
+                    F.greatest("start", anchor - ANCHOR + 1)).alias("start"),
+                F.when(F.expr("gone or after"), F.col("end")).otherwise(
+                    F.least("end", anchor + 2 * ANCHOR - 1)).alias("end"))
+        .where(F.col("end") - F.col("start") >= length), "runs")
     open_ = judged.where("not gone").groupBy("id", "key").agg(F.collect_list(_packed("start", "end")).alias("open"))
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,3 +1,5 @@
+import random
+
 from orderlake.llm.repeated_text import without_repeats
 
 
@@ -29,3 +31,21 @@ def test_removal_equals_a_table_of_all_strings(spark, documents):
     got = [(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in without_repeats(docs).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert without_repeats(docs.where("false")).count() == 0
+
+
+def test_removal_from_texts_made_of_shared_and_periodic_pieces(spark):
+    pick = random.Random(5)
+    pool = ["".join(pick.choices("abcdefgh ", k=200)) for _ in range(20)]
+
+    def piece():
+        kind = pick.random()
+        if kind < 0.3:
+            return "".join(pick.choices("ab", k=pick.randint(1, 4))) * pick.randint(5, 60)
+        if kind < 0.6:
+            return pick.choice(pool)[pick.randint(0, 40):pick.randint(60, 200)]
+        return "".join(pick.choices("abcdefgh ", k=pick.randint(1, 80)))
+
+    rows = [(i, "".join(piece() for _ in range(pick.randint(0, 12)))) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = [(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in without_repeats(docs).collect()]
+    assert sorted(got) == plain_result([(i, text.encode()) for i, text in rows], 50)
