@@ -118,8 +118,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         level = folded.select("source", "open.*", F.floor(F.col("bucket") / FAN_IN).alias("bucket"))
         buckets = math.ceil(buckets / FAN_IN) if buckets > 1 else 0
     last = F.when(_chance(F.col("id"), F.col("size"), F.lit(seed)) < F.col("p"), 1.0).otherwise(0.0)
-    decided.append(level.where("p > 0").withColumn("p", last).select("source", *_UNIT) if len(decided) > 1
-                   else level.select("source", *_UNIT))
+    # The last meeting may decide both documents: one left with probability 0 keeps its certain copies.
+    decided.append(level.withColumn("p", last).select("source", *_UNIT))
     every = decided[0]
     for part in decided[1:]:
         every = every.unionByName(part)

@@ -48,6 +48,12 @@ def test_many_documents_pass_through_several_levels(spark):
     assert totals.where("abs(taken - target) > 9").count() == 0
 
 
+def test_documents_decided_by_the_last_meeting_stay(spark):
+    docs = spark.createDataFrame([(1, "w " * 100, "a"), (2, "w " * 100, "a")], "doc_id long, text string, source string")
+    for seed in range(6):
+        assert sorted(r["copies"] for r in mix_sources(docs, seed=seed).collect()) == [1, 2]
+
+
 def test_documents_are_copied_as_planned(spark, documents):
     mixed = mixed_documents(documents)
     assert mixed.columns == documents.columns
