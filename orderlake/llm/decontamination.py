@@ -1,14 +1,16 @@
 """Find benchmark items inside documents.
 
 An item counts as found where a window of the document, as long as the item in
-words, has a weighted shingle similarity of at least ``similarity`` with it.
+words, has a weighted shingle similarity of at least ``similarity`` with it.  A
+document shorter than the item is a single window.
 
 Windows that share no shingle with any item cannot be similar, so only windows
-lined up with a shared shingle are looked at; the shingles of the benchmark are
-tested inside the scan and no text is shuffled for that.  These windows get
-SimHash fingerprints.  Fingerprints and items meet through a multi-index: cut
-into ``radius + 1`` blocks, two fingerprints within ``radius`` bits agree on at
-least one block.  What remains is compared shingle by shingle.
+lined up with a shared shingle are looked at, moved inside the document where
+they reach over its edge; the shingles of the benchmark are tested inside the
+scan and no text is shuffled for that.  These windows get SimHash fingerprints.
+Fingerprints and items meet through a multi-index: cut into ``radius + 1``
+blocks, two fingerprints within ``radius`` bits agree on at least one block.
+What remains is compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -99,13 +101,14 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
         found = found.unionByName(_hits(texts, hashes))
     texts = stored(found, "suspects").withColumn("row", F.monotonically_increasing_id())
     places = items.select("length", F.posexplode("hashes").alias("offset", "hash")).distinct()
+    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("n") - F.col("length")))
     starts = (texts.select("row", F.size("words").alias("n"), F.explode("hits").alias("hit")).select("row", "n", "hit.*")
-              .join(places, "hash").select("row", "length", (F.col("at") - F.col("offset")).alias("start"), "n")
-              .where("start >= 0 and start + length <= n").groupBy("row").agg(
+              .join(places, "hash").select("row", "length", start.alias("start")).groupBy("row").agg(
                   F.collect_set(F.struct("length", "start")).alias("starts")))  # at most a few per word of one text
     windows = texts.join(starts, "row").select("id", F.explode(F.transform("starts", lambda s: F.struct(
         s["length"].alias("length"), s["start"].alias("start"),
-        _shingles(F.col("words"), s["start"], s["length"], shingle).alias("window")))).alias("w")).select("id", "w.*")
+        _shingles(F.col("words"), s["start"], F.least(s["length"], F.size("words")), shingle).alias("window")))).alias("w")
+        ).select("id", "w.*")
     windows = windows.withColumn("print", _simhash(F.col("window"))).withColumn(
         "key", F.explode(_blocks(F.col("print"), radius)))
     keyed = items.withColumn("key", F.explode(_blocks(F.col("fingerprint"), radius)))

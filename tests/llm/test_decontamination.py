@@ -16,13 +16,13 @@ def shingles(words):
 
 
 def best_similarity(text, item):
-    """The best window of the item's length, over all windows."""
+    """The best window of the item's length, over all windows; a shorter text is one window."""
     words, wanted = plain_words(text), plain_words(item)
     if not wanted or len(wanted) > 4 and not shingles(words).keys() & shingles(wanted).keys():
         return 0
     inside, n = shingles(wanted), len(wanted)
     return max((len(list((a := shingles(words[i:i + n]) & inside).elements())) / len(list(
-        (shingles(words[i:i + n]) | inside).elements())) for i in range(len(words) - n + 1)), default=0)
+        (shingles(words[i:i + n]) | inside).elements())) for i in range(max(1, len(words) - n + 1))), default=0)
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,20 @@ def test_findings_equal_a_scan_of_all_windows(spark, documents, benchmark):
     assert {(8001, 1), (8002, 1), (8004, 903), (9007, 900), (9006, None)} <= set(got) and (8003, 1) not in got
 
 
+def test_items_cut_at_the_edge_of_a_document(spark):
+    words = [f"w{i}" for i in range(50)]
+    more = [f"m{i}" for i in range(30)]
+    texts = [words[1:] + more, more + words[:-1], words[:1] + words[2:] + more, more + words[:-2] + words[-1:],
+             words[1:], words[:-1], words[2:-2], words[:25]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    item = " ".join(words)
+    found = contaminated_documents(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    got = {r["doc_id"]: (r["similarity"], r["start_word"]) for r in found.collect()}
+    assert {i: s for i, (s, _) in got.items()} == pytest.approx(
+        {i: best_similarity(" ".join(t), item) for i, t in enumerate(texts[:7])})
+    assert [got[i][1] for i in range(7)] == [0, 29, 0, 29, 0, 0, 0]
+
+
 def test_clean_documents_stay(spark, documents, benchmark):
     found = {r["doc_id"] for r in contaminated_documents(documents, benchmark).collect()}
     kept = drop_contaminated(documents, benchmark)
