@@ -42,17 +42,23 @@ def _record(headers: dict[str, object], block: bytes) -> bytes:
     return _END.join([*lines, b"Content-Length: %d" % len(block), b"", block])
 
 
+def _record_id(page: str | None, digest: str, copy: int) -> str:
+    """Name of a record; the digest tells apart different payloads under one page id, or under none."""
+    return f"<urn:page:{'' if page is None else f'{page}:'}{digest}:{copy}>"
+
+
 def _page_records(page: str | None, copy: int, url: str | None, payload: bytes, original: str | None) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response in as many segments as it takes."""
-    name = f"<urn:page:{page or ''}:{copy}>"
+    digest = _digest(payload)
+    name = _record_id(page, digest, copy)
     common = {"WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": re.sub(r"\s", "%20", url) if url else None,
-              "X-Page": page, "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
+              "X-Page": page, "WARC-Payload-Digest": f"sha1:{digest}",
               "Content-Type": "application/http;msgtype=response"}
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
     if original is not None:
         yield _record({"WARC-Type": "revisit", "WARC-Record-ID": name, **common,
                        "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                       "WARC-Refers-To": f"<urn:page:{original}:1>"}, head)
+                       "WARC-Refers-To": _record_id(original, digest, 1)}, head)
         return
     chunks = [payload[i:i + CHUNK_BYTES] for i in range(0, len(payload), CHUNK_BYTES)]
     block = head + b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in chunks) + b"0\r\n\r\n"
@@ -198,6 +204,6 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     revisits = records.where("type = 'revisit'").join(lengths, "refers_to", "left").select(
         "record_id", "page", F.lit(None).cast("binary").alias("payload"), "payload_bytes",
         F.expr("substring(payload_digest, 6)").alias("payload_digest"), F.lit("revisit").alias("record_type"),
-        F.regexp_extract("refers_to", "^<urn:page:(.*):1>$", 1).alias("refers_to"))
+        F.regexp_extract("refers_to", "^<urn:page:(.*):[A-Z2-7]{32}:1>$", 1).alias("refers_to"))
     return responses.select("*", F.lit("response").alias("record_type"), F.lit(None).cast("string").alias("refers_to")
                             ).unionByName(revisits)

@@ -42,6 +42,17 @@ def test_round_trip(spark, pages):
     assert read_records(spark, path).where("type = 'continuation'").count() > 5
 
 
+def test_different_pages_under_one_id(spark):
+    # Made-up pages: long ones without an id, with an empty one and with a repeated one, which another page revisits.
+    a, b = "a" * 70000, "b" * 80000
+    rows = [(None, "u", a), (None, "v", b), ("", "u", a), ("7", "u", a), ("7", "v", b), ("5", "w", b)]
+    path = fresh_folder(spark, "test_warc")
+    write_archives(spark.createDataFrame(rows, "page_id string, url string, html string"), path)
+    got = [(r["page"], r["payload_bytes"], r["refers_to"]) for r in read_pages(spark, path).collect()]
+    assert sorted(got, key=str) == sorted([(None, 70000, None), (None, 80000, None), ("", 70000, "7"), ("7", 70000, None),
+                                           ("7", 80000, None), ("5", 80000, "7")], key=str)
+
+
 def test_missing_segments_are_an_error(spark, pages):
     path = fresh_folder(spark, "test_warc")
     write_archives(pages.where("page_id = 905"), path)
