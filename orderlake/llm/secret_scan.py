@@ -53,8 +53,9 @@ def linked(text: str, strong: list[tuple[int, int, int]], weak: list[tuple[int,
     """Weak spans that complementary parts in their scope confirm.
 
     An interval join: each span falls into the scope that its start lies in,
-    and spans meet by scope, not pair by pair.  A weak span that overlaps a
-    strong one is the same secret and is left out.
+    and spans meet by scope, not pair by pair.  A weak identifier or key that
+    overlaps a strong span is the same secret and is left out.  An endpoint
+    stays: an address with a secret in it is still where the secret is used.
     """
     if not weak:
         return []
@@ -62,7 +63,7 @@ def linked(text: str, strong: list[tuple[int, int, int]], weak: list[tuple[int,
     covered = sorted(strong)
     starts, reach = [s for s, _, _ in covered], np.maximum.accumulate([e for _, e, _ in covered] or [0])
     before = np.searchsorted(starts, [e for _, e, _ in weak])  # strong spans that begin before the weak one ends
-    weak = [w for w, n in zip(weak, before) if n == 0 or reach[n - 1] <= w[0]]
+    weak = [w for w, n in zip(weak, before) if KINDS[w[2]] == "endpoint" or n == 0 or reach[n - 1] <= w[0]]
     spans = strong + weak
     scopes = np.searchsorted(ends, [s for s, _, _ in spans])
     roles: dict[int, set[str]] = {}

@@ -39,3 +39,11 @@ def test_weak_candidates_need_their_counterparts(spark):
            for r in scan_secrets(rows).collect()}
     assert got == {"key": [], "user": [], "url": [], "apart": [], "no secret": [], "pair": ["identifier", "key"],
                    "all": ["endpoint", "identifier", "key"], "strong": ["access", "endpoint", "key"]}
+
+
+def test_an_address_with_a_secret_in_it_is_an_endpoint(spark):
+    url = "https://api.example.org/?token=abcdef12"
+    rows = spark.createDataFrame([(f"{url} {KEY}",), (url,)], "text string")
+    first, alone = (r["secrets"]["spans"] for r in scan_secrets(rows).collect())
+    assert first == f"endpoint:0:39,assign:25:39,access:40:{40 + len(KEY)}"
+    assert alone == "assign:25:39"
