@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import (decontamination, host_quality, repeated_text, secret_scan, simhash_dedup, source_mix, token_counts,
-                           token_shards, warc)
+from orderlake.llm import (decontamination, host_quality, lexical_search, repeated_text, secret_scan, simhash_dedup, source_mix,
+                           token_alignment, token_counts, token_shards, vector_search, warc)
 from orderlake.session import fresh_folder, stored
 from orderlake.sources.tables import read_table
 
@@ -77,3 +77,20 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left after passages of earlier documents are removed."""
     rows = repeated_text.without_repeats(read_table(spark, data_dir, "documents"))
     return rows.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.highest_inner_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of every benchmark item best."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_alignment_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    return token_alignment.align_tokens(
+        read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
