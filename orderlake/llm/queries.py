@@ -61,7 +61,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives and report what the archives hold."""
     path = fresh_folder(spark, "archive")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
-    pages = warc.read_pages(spark, path)
+    pages = warc.read_pages(spark, path, payloads=False)
     return pages.select(F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         F.col("refers_to").cast("long").alias("refers_to"))
 

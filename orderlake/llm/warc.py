@@ -24,10 +24,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import stored
+
 SEGMENT_BYTES = 64 * 1024
 CHUNK_BYTES = 16 * 1024
 #: With segments of the above size, an archive file stays below 130 MB before compression.
 RECORDS_PER_FILE = 2000
+#: Records that are passed on together, unless fewer have that many bytes.
+HELD_ROWS, HELD_BYTES = 1000, 4 << 20
 _END = b"\r\n"
 _RECORD = ("record_id string, type string, target string, page string, segment int, origin string, total long, "
            "payload_digest string, refers_to string, block binary")
@@ -94,9 +98,16 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                                                 F.col("original").cast("string")))
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for rows in batches:
             for page, copy, url, payload, original in zip(*(rows[c] for c in ("id", "copy", "url", "body", "original"))):
-                yield pd.DataFrame({"record": list(_page_records(page, copy, url, payload, original))})
+                held += _page_records(page, copy, url, payload, original)
+                size += len(payload)
+                if size > HELD_BYTES or len(held) >= HELD_ROWS:
+                    yield pd.DataFrame({"record": held})
+                    held, size = [], 0
+        if held:
+            yield pd.DataFrame({"record": held})
 
     (named.select(F.col("id").cast("string"), "copy", "url", "body", "original").mapInPandas(records, "record binary")
      .select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
@@ -120,8 +131,11 @@ def _parsed(file: io.BufferedIOBase) -> Iterator[tuple]:
                fields.get("warc-payload-digest"), fields.get("warc-refers-to"), block)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives below ``path``, compressed or not, one row each."""
+def read_records(spark: SparkSession, path: str, segmented: bool | None = None) -> DataFrame:
+    """All records of the archives below ``path``, compressed or not, one row each.
+
+    ``segmented`` picks those that are parts of a segmented record, or those that are not.
+    """
     columns = [c.split()[0] for c in _RECORD.split(", ")]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,9 +144,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 raw = io.BytesIO(content)
                 held, size = [], 0
                 for record in _parsed(gzip.open(raw) if content[:2] == b"\x1f\x8b" else raw):
+                    if segmented is not None and segmented == (record[4] is None):
+                        continue
                     held.append(record)
                     size += len(record[-1])
-                    if size > 4 << 20 or len(held) == 1000:
+                    if size > HELD_BYTES or len(held) == HELD_ROWS:
                         yield _frame(held, columns)
                         held, size = [], 0
                 if held:
@@ -146,18 +162,18 @@ def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
     return frame.astype({"segment": "Int32", "total": "Int64"})
 
 
-def reassembled(records: DataFrame) -> DataFrame:
+def reassembled(whole: DataFrame, segments: DataFrame) -> DataFrame:
     """Records with whole blocks: continuations are joined to the record that they continue.
 
     Only segmented records are shuffled.  One that lacks a segment, or whose
     length is not the stated total, raises an error.
     """
-    whole = records.where("segment is null").select("record_id", "type", "page", "payload_digest", "refers_to", "block")
+    whole = whole.select("record_id", "type", "page", "payload_digest", "refers_to", "block")
     first = F.first(F.when(F.col("segment") == 1, F.struct("type", "page", "payload_digest", "refers_to")),
                     ignorenulls=True)
     # One page's segments; a page is a single value before and after.
     parts = F.array_sort(F.collect_list(F.struct("segment", "block")))
-    joined = records.where("segment is not null").groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
+    joined = segments.groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
         first.alias("first"), parts.alias("parts"), F.max("total").alias("total")).withColumn(
         "block", F.aggregate("parts", F.lit(b""), lambda all_, part: F.concat(all_, part["block"])))
     complete = (F.col("parts")[F.size("parts") - 1]["segment"] == F.size("parts")) & (
@@ -179,31 +195,40 @@ def unchunked(message: bytes) -> bytes:
     return b"".join(parts)
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
+def read_pages(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per page in the archives below ``path``.
 
-    ``page`` and ``refers_to`` are page ids as text, ``payload`` is null for
-    revisits; ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) describe
-    the full payload of both.  A payload that doesn't match its digest raises
-    an error.
+    ``page`` and ``refers_to`` are page ids as text; ``payload_bytes`` and
+    ``payload_digest`` (base32 SHA-1) describe the full payload of responses and
+    revisits.  ``payload`` is null for revisits; without ``payloads`` there is no
+    such column, and the archives are read once only.  A payload that doesn't
+    match its digest raises an error.
     """
-    @F.pandas_udf("payload binary, payload_digest string")
+    @F.pandas_udf("payload binary, n long, digest string")
     def payload(blocks: pd.Series) -> pd.DataFrame:
         bodies = blocks.map(unchunked)
-        return pd.DataFrame({"payload": bodies, "payload_digest": bodies.map(_digest)})
-
-    records = reassembled(read_records(spark, path))
-    responses = records.where("type = 'response'").withColumn("read", payload("block")).select(
-        "record_id", "page", "payload_digest", "read.payload", F.col("read.payload_digest").alias("found"))
-    matches = F.col("payload_digest") == F.concat(F.lit("sha1:"), F.col("found"))
-    responses = responses.select(
-        "record_id", "page", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.when(matches, F.col("found")).otherwise(F.raise_error(F.concat(
-            F.lit("wrong digest in "), F.col("record_id"))).cast("string")).alias("payload_digest"))
-    lengths = responses.select(F.col("record_id").alias("refers_to"), "payload_bytes")
-    revisits = records.where("type = 'revisit'").join(lengths, "refers_to", "left").select(
-        "record_id", "page", F.lit(None).cast("binary").alias("payload"), "payload_bytes",
-        F.expr("substring(payload_digest, 6)").alias("payload_digest"), F.lit("revisit").alias("record_type"),
-        F.regexp_extract("refers_to", "^<urn:page:(.*):[A-Z2-7]{32}:1>$", 1).alias("refers_to"))
-    return responses.select("*", F.lit("response").alias("record_type"), F.lit(None).cast("string").alias("refers_to")
-                            ).unionByName(revisits)
+        return pd.DataFrame({"payload": bodies, "n": bodies.map(len), "digest": bodies.map(_digest)})
+
+    @F.pandas_udf("n long, digest string")
+    def measured(blocks: pd.Series) -> pd.DataFrame:
+        bodies = blocks.map(unchunked)
+        return pd.DataFrame({"n": bodies.map(len), "digest": bodies.map(_digest)})
+
+    records = reassembled(read_records(spark, path, segmented=False), read_records(spark, path, segmented=True)).where(
+        F.col("type").isin("response", "revisit"))
+    read = records.withColumn("read", (payload if payloads else measured)("block"))
+    stated, response = F.expr("substring(payload_digest, 6)"), F.col("type") == "response"
+    pages = read.select(
+        "record_id", "page", *([F.when(response, F.col("read.payload")).alias("payload")] if payloads else []),
+        F.when(response, F.col("read.n")).cast("long").alias("payload_bytes"),
+        F.when(~response | (stated == F.col("read.digest")), stated).otherwise(F.raise_error(F.concat(
+            F.lit("wrong digest in "), F.col("record_id"))).cast("string")).alias("payload_digest"),
+        F.col("type").alias("record_type"), F.col("refers_to").alias("original"))
+    if not payloads:
+        pages = stored(pages, "pages")
+    shown = ["record_id", "page", *(["payload"] if payloads else []), "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    responses = pages.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("string"))
+    lengths = responses.select(F.col("record_id").alias("original"), "payload_bytes")
+    revisits = pages.where("record_type = 'revisit'").drop("payload_bytes").join(lengths, "original", "left").withColumn(
+        "refers_to", F.regexp_extract("original", "^<urn:page:(.*):[A-Z2-7]{32}:1>$", 1))
+    return responses.select(*shown).unionByName(revisits.select(*shown))

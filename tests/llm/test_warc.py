@@ -39,6 +39,8 @@ def test_round_trip(spark, pages):
     got = [(r["page"], r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"],
             None if r["payload"] is None else hashlib.md5(r["payload"]).hexdigest()) for r in read_pages(spark, path).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+    told = read_pages(spark, path, payloads=False).drop("record_id").collect()
+    assert sorted(map(tuple, told), key=str) == sorted([g[:5] for g in got], key=str)
     assert read_records(spark, path).where("type = 'continuation'").count() > 5
 
 
@@ -57,10 +59,11 @@ def test_missing_segments_are_an_error(spark, pages):
     path = fresh_folder(spark, "test_warc")
     write_archives(pages.where("page_id = 905"), path)
     records = read_records(spark, path)
-    assert reassembled(records).count() == 1
+    whole = read_records(spark, path, segmented=False)
+    assert (reassembled(whole, records).count(), whole.count()) == (1, 0)
     for lost in (2, records.count()):
         with pytest.raises(Exception, match="incomplete segments"):
-            reassembled(records.where(f"segment <> {lost}")).collect()
+            reassembled(whole, records.where(f"segment <> {lost}")).collect()
 
 
 def test_small_payloads_and_empty_tables(spark, pages):
