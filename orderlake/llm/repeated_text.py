@@ -36,6 +36,8 @@ ANCHOR = 12
 CHUNK = 1 << 18
 #: Rows that a task gathers before it settles repeats among them.
 ROWS = 1 << 18
+#: Flags in the high bits of a run's sides: it has its anchor repeatedly; an earlier document in the task has it.
+SEVERAL, SETTLED = 1 << 62, 1 << 61
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -83,17 +85,18 @@ def _runs(short: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarra
 
 
 def _sides(short: np.ndarray, anchors: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-           length: int) -> tuple[np.ndarray, np.ndarray]:
-    """What is around a run's anchor, and whether the run has the anchor repeatedly.
+           length: int) -> np.ndarray:
+    """What is around a run's anchor.
 
-    From the high bits down: how far into the run the anchor is, and 16 hash bits each of the bytes before and after.
+    From the high bits down: :data:`SEVERAL`, how far into the run the anchor is, and 16 hash bits each of the bytes
+    before and after.
     """
     window = np.arange(length - ANCHOR + 1)
     first = starts + np.argmax(short[starts[:, None] + window] == anchors[:, None], axis=1)
     last = ends - ANCHOR - np.argmax(short[(ends - ANCHOR)[:, None] - window] == anchors[:, None], axis=1)
     before, after = short[np.maximum(first - ANCHOR, 0)], short[np.minimum(first + ANCHOR, len(short) - 1)]
     sides = (before >> np.uint64(48) << np.uint64(16)) + (after >> np.uint64(48))
-    return (first - starts << 32) + sides.astype(np.int64), first != last
+    return np.where(first != last, SEVERAL, 0) + (first - starts << 32) + sides.astype(np.int64)
 
 
 def _chunks(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -149,34 +152,39 @@ def removed_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                 for rows, bounds, short in _chunks(batch):
                     if bounds[-1] >= length:
                         doc, anchors, starts, ends = _runs(short, bounds, length)
-                        sides, several = _sides(short, anchors, starts, ends, length)
                         yield pd.DataFrame({
                             "id": rows["id"].to_numpy()[doc], "key": rows["key"].to_numpy()[doc],
-                            "sides": sides, "several": several,
+                            "sides": _sides(short, anchors, starts, ends, length),
                             "anchor": anchors.view(np.int64), "run": _hashes(short, starts, ends).view(np.int64),
                             "start": starts - bounds[doc], "end": ends - bounds[doc]})
 
-        return _settled(frames(), "run", "anchor")
+        for rows in _settled(frames(), "run", "anchor"):
+            # Few columns, as these rows are the bulk of what is shuffled.
+            rows["sides"] += np.where(rows.pop("settled"), SETTLED, 0)
+            rows["span"] = rows.pop("start").to_numpy() * (1 << 32) + rows.pop("end")
+            yield rows
 
-    parts = docs.where("key >= 0").mapInPandas(
-        cut, "id long, key long, sides long, anchor long, run long, start int, end int, several boolean, settled boolean")
+    parts = docs.where("key >= 0").mapInPandas(cut, "id long, key long, sides long, anchor long, run long, span long")
 
     def differ(*group: str | Column) -> Column:
         same = Window.partitionBy("anchor", *group)
         return F.min("run").over(same) != F.max("run").over(same)
 
-    anchor = F.col("start") + F.shiftright("sides", 32).cast("int")
-    sides = parts.withColumn("whole", F.max("several").over(Window.partitionBy("anchor")) & differ()).withColumn(
+    several = F.max("sides").over(Window.partitionBy("anchor")) >= SEVERAL
+    sides = parts.withColumn("whole", several & differ()).withColumn(
         "before", F.col("whole") | differ(F.shiftright("sides", 16).bitwiseAND(F.lit(0xFFFF)))).withColumn(
         "after", F.col("whole") | differ(F.col("sides").bitwiseAND(F.lit(0xFFFF))))
+    start, end = F.shiftright("span", 32).cast("int"), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    offset = F.shiftright("sides", 32).bitwiseAND(F.lit((SETTLED >> 32) - 1)).cast("int")
     judged = stored(
         sides.withColumn("first", F.min("id").over(Window.partitionBy("anchor", "run")))
-        .withColumn("gone", F.expr("settled or first < id")).where("gone or before or after")
+        .withColumn("gone", (F.col("sides").bitwiseAND(F.lit(SETTLED)) != 0) | F.expr("first < id"))
+        .where("gone or before or after").withColumns({"start": start, "end": end, "at": start + offset})
         .select("id", "key", "gone",
                 F.when(F.expr("gone or before"), F.col("start")).otherwise(
-                    F.greatest("start", anchor - ANCHOR + 1)).alias("start"),
+                    F.greatest("start", F.col("at") - ANCHOR + 1)).alias("start"),
                 F.when(F.expr("gone or after"), F.col("end")).otherwise(
-                    F.least("end", anchor + 2 * ANCHOR - 1)).alias("end"))
+                    F.least("end", F.col("at") + 2 * ANCHOR - 1)).alias("end"))
         .where(F.col("end") - F.col("start") >= length), "runs")
     open_ = judged.where("not gone").groupBy("id", "key").agg(F.collect_list(_packed("start", "end")).alias("open"))
 
