@@ -9,7 +9,8 @@ A delivery is rejected whole by the first failing check, in this order:
 * ``bad_timestamp``    - a non-NULL order_date or updated_at is not an ISO date-time of a real date.
 
 The load also rejects a file whose money or discount text is not a decimal
-number (``bad_decimal``), see :func:`load_verdicts`.
+number, or that has other text where an id or a quantity belongs
+(``bad_decimal``), see :func:`load_verdicts`.
 
 All verdicts come from one distributed pass: lines are first combined per
 (delivery, order_id) - map-side partial aggregation keeps the shuffle small -
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.casts import is_bad_decimal, is_bad_timestamp
 from orderlake.schemas import ORDER_COLUMNS
+from orderlake.sources.csv_files import UNREADABLE, header_names
 
 CHECKS = ("empty", "missing_columns", "null_key", "duplicate_key", "bad_timestamp")
 
@@ -32,13 +34,15 @@ def line_flags(feed: DataFrame) -> DataFrame:
     bad_ts = is_bad_timestamp("order_date") | is_bad_timestamp("updated_at")
     bad_num = (is_bad_decimal("unit_price", 12, 2) | is_bad_decimal("total_amount", 12, 2)
                | is_bad_decimal("discount_pct", 5, 2))
+    if UNREADABLE in feed.columns:
+        bad_num = bad_num | F.col(UNREADABLE)
     return feed.select("delivery_id", "order_id", bad_ts.alias("bad_ts"), bad_num.alias("bad_num"))
 
 
 def missing_columns(header_line) -> F.Column:
     """Order columns absent from a header line, in their required order."""
     required = F.array(*[F.lit(c) for c in ORDER_COLUMNS])
-    return F.array_except(required, F.split(header_line, ",", -1))
+    return F.array_except(required, header_names(header_line))
 
 
 def batch_verdicts(landing: DataFrame, feed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from orderlake.plans import incremental
+from orderlake.session import fresh_folder
 
 FACT = ("order_id bigint, customer_id bigint, product_id bigint, quantity int, unit_price decimal(12,2), "
         "discount_pct decimal(5,2), total_amount decimal(12,2), order_status string, order_date timestamp_ntz, "
@@ -60,6 +61,9 @@ def test_results_do_not_depend_on_the_session_zone(spark, data_root):
 
     folder = f"{data_root}/sf0.001"
     con = duck_for(folder)
+    stored = fresh_folder(spark, "test_fact")
+    models.order_fact_full(spark, folder).write.parquet(stored)
+    con.execute(f"CREATE VIEW fact AS SELECT * FROM '{stored.removeprefix('file:')}/*.parquet'")
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
     try:

@@ -8,13 +8,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.jobs.daily_load import DailyOrderLoad
 from orderlake.queries.exports import export_daily_files
 from orderlake.session import fresh_folder
 from orderlake.sinks.files import write_json_array
 from orderlake.sources import jdbc
-from orderlake.sources.csv_files import read_order_files, read_stock_file
+from orderlake.sources.csv_files import MISSING_TEXTS, read_deliveries, read_order_files, read_stock_file
 from orderlake.sources.json_files import read_json_array
 from orderlake.sources.rest import read_rest_json
+from orderlake.warehouse import Warehouse
 
 
 def _write(path, text):
@@ -44,6 +46,45 @@ def test_order_files_are_read_by_header_name(spark):
     assert rows[3]["status"] == "processing"
 
 
+HEADER = "order_id,customer_id,product_id,quantity,unit_price,discount_pct,total_amount,status,order_date,updated_at"
+
+
+def test_quoted_line_breaks_do_not_end_a_record(spark):
+    root = fresh_folder(spark, "test_breaks")
+    names = ",".join(f'"{n}"' for n in HEADER.split(","))
+    # made-up files: a byte order mark, quoted names, CRLF, doubled quotes, blank lines and line breaks in quotes
+    _write(f"{root}/1/orders_2026-03-01_a.csv", "\ufeff" + names + ',"note\nhere"\r\n' + "".join(
+        f'{i}.0,7.0,,2.0,1.5,0,3.00,"line ""{i}""\n\r\nend, {i}",,,"x\n{"y" * (i % 50)}\n"\r\n' for i in range(1, 400)) + "\r\n\n")
+    _write(f"{root}/2/orders_2026-03-02_a.csv", HEADER + '\n900000000000000001,1,1,1,1,0,1,"plain ""status""",,\n')
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # records and even fields lie across splits
+    try:
+        rows = {r["order_id"]: r for r in read_order_files(spark, f"{root}/*/*.csv").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(rows) == [*range(1, 400), 900000000000000001]
+    for i in range(1, 400):
+        assert (rows[i]["status"], rows[i]["quantity"], rows[i]["product_id"]) == (f'line "{i}"\n\r\nend, {i}', 2, None)
+    assert rows[900000000000000001]["status"] == 'plain "status"'
+
+
+def test_text_in_a_number_column_is_never_null(spark):
+    root = fresh_folder(spark, "test_numbers")
+    # made-up files: quantities that end in .0, one that must be rounded, missing ones, and one with a unit
+    _write(f"{root}/1/orders_2026-03-01_a.csv", HEADER + "\n1,1,1,2.0,1,0,1,NA,,\n2,1,1,2.7,1,0,1,x,,\n3,1,1,NA,1,0,1,x,,\n")
+    _write(f"{root}/2/orders_2026-03-02_a.csv", HEADER + "\n4,1,1,2 pcs,1,0,1,x,,\n")
+    _write(f"{root}/3/orders_2026-03-03_a.csv", "")
+    load = DailyOrderLoad(Warehouse.fresh(spark, "test_numbers"))
+    load.run(*read_deliveries(spark, f"{root}/*/*.csv", MISSING_TEXTS))
+    assert sorted((r["order_id"], r["quantity"], r["status"]) for r in load.raw_orders().collect()) == [
+        (1, 2, None), (2, 3, "x"), (3, None, "x")]
+    assert {r["file_name"][7:17]: (r["status"], r["error_message"]) for r in load.ledger().collect()} == {
+        "2026-03-01": ("SUCCESS", None), "2026-03-02": ("FAILED", "Validation failed: bad_decimal"),
+        "2026-03-03": ("FAILED", "Validation failed: empty")}
+    with pytest.raises(Exception, match="no int in column quantity of orders_2026-03-02_a.csv: 2 pcs"):
+        read_order_files(spark, f"{root}/2/*.csv").collect()
+
+
 def test_missing_stock_file_is_an_error(spark):
     with pytest.raises(Exception):
         read_stock_file(spark, f"{fresh_folder(spark, 'test_missing')}/none.csv").count()
