@@ -13,6 +13,7 @@ from orderlake.plans import batches, history, planning
 from orderlake.plans.order_load import final_raw_orders
 from orderlake.queries.common import order_inputs, raw_orders
 from orderlake.schemas import ORDER_COLUMNS
+from orderlake.streaming.order_stream import OrderFileLoader
 from orderlake.warehouse import Warehouse
 
 #: Audit instant of the as-of reconstruction.
@@ -42,6 +43,17 @@ def daily_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.ledger()
 
 
+def order_changes_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the order change log into a snapshot, in two steps, the second after further deliveries."""
+    inputs = order_inputs(spark, data_dir)
+    loader = OrderFileLoader(Warehouse.fresh(spark, "order_changes"))
+    loader.seed_ledger(inputs.ledger)
+    for files in (inputs.landing.where(F.col("delivered_at") < AS_OF_INSTANT), inputs.landing):
+        loader.load_deliveries(files, inputs.feed.join(files, "delivery_id", "left_semi"))
+        loader.log.fold()
+    return loader.log.snapshot().select(*RAW_COLUMNS, "rows_folded")
+
+
 def missing_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business days of each store feed without a loaded order file."""
     return planning.missing_order_days(order_inputs(spark, data_dir))
