@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.jobs.bootstrap import replace_table
 from orderlake.jobs.daily_load import DailyOrderLoad
-from orderlake.jobs.refresh import GatedRefresh
+from orderlake.jobs.refresh import GatedRefresh, QuarantineRefresh
 from orderlake.jobs.scheduled import FAILURES, RunFailed, load_and_refresh
 from orderlake.operators import quality
 from orderlake.plans import models
-from orderlake.plans.order_load import now_utc
+from orderlake.plans.order_load import final_raw_orders, now_utc
 from orderlake.queries.common import order_inputs, raw_orders, staged
 from orderlake.sources.tables import read_table
 from orderlake.warehouse import Warehouse
@@ -100,3 +102,18 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return GatedRefresh(wh).run()
     except quality.QualityGateFailed as failure:
         return failure.report
+
+
+#: Instant of the first of the two refreshes of :func:`quarantine_refresh`.
+FIRST_REFRESH = datetime(2026, 5, 1, tzinfo=timezone.utc)
+
+
+def quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh on the raw orders of May 1 and again on the final ones, bad rows set aside; return the daily sales."""
+    inputs = order_inputs(spark, data_dir)
+    wh = Warehouse.fresh(spark, "quarantine_refresh", catalog=True)
+    load_source_snapshots(spark, data_dir, wh)
+    for known in (inputs.delivered_before(FIRST_REFRESH), inputs):
+        wh.write("raw", "orders", final_raw_orders(known))
+        QuarantineRefresh(wh).run()
+    return wh.read("gold", "mart_daily_sales")
