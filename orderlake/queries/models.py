@@ -74,7 +74,8 @@ def _prior_fact(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     """Store the fact as built from the deliveries before the prior-fact instant."""
     s = staged(spark, data_dir)
     prior_raw = final_raw_orders(order_inputs(spark, data_dir).delivered_before(PRIOR_FACT_INSTANT))
-    wh.write("gold", "fct_orders", incremental.full_refresh(prior_raw, s["stg_customers"], s["stg_products"]))
+    wh.upsert_by_month(
+        "gold", "fct_orders", incremental.full_refresh(prior_raw, s["stg_customers"], s["stg_products"]), replace=True)
 
 
 def incremental_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +92,9 @@ def order_fact_incremental(spark: SparkSession, data_dir: str, full_refresh: boo
     s = staged(spark, data_dir)
     raw = raw_orders(spark, data_dir)
     if full_refresh:
-        refreshed = incremental.full_refresh(raw, s["stg_customers"], s["stg_products"])
+        changed = incremental.full_refresh(raw, s["stg_customers"], s["stg_products"])
     else:
-        stored = wh.read("gold", "fct_orders")
-        refreshed = incremental.incremental_fact(stored, raw, s["stg_customers"], s["stg_products"])
-    wh.write("gold", "fct_orders", refreshed)
+        cutoff = incremental.cutoff_value(wh.read("gold", "fct_orders"))
+        changed = incremental.changed_fact_rows(raw, s["stg_customers"], s["stg_products"], cutoff)
+    wh.upsert_by_month("gold", "fct_orders", changed, replace=full_refresh)
     return wh.read("gold", "fct_orders")

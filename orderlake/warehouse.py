@@ -9,6 +9,11 @@ ignored, so a retried job sees the table as it was.  Optionally each table is
 also registered in the session catalog (``<namespace><layer>.<name>``) and
 repointed at its newest version, and staging views are published as SQL views
 that resolve the current raw tables on every query.
+
+A table that changes by key can be kept by month instead
+(:meth:`Warehouse.upsert_by_month`): its versions only list where each month's
+rows are, so a new version writes the months with changed rows and takes over
+all others as they are.
 """
 
 from __future__ import annotations
@@ -17,10 +22,15 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.session import fresh_folder
+from orderlake.session import fresh_folder, stored
 
 _COMMIT_MARKER = "_SUCCESS"
+#: End of the names of versions that list months.
+_BY_MONTH = "-months"
+#: Tasks, and so files, that write one month of a table at most.
+FILES_PER_MONTH = 32
 
 
 class Warehouse:
@@ -77,12 +87,53 @@ class Warehouse:
         version = self.current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
-        return self.spark.read.parquet(version)
-
-    def write(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        months = self._months(version)
+        return self.spark.read.parquet(*([version] if months is None else months.values()))
+
+    def _months(self, version: str | None) -> dict[str, str] | None:
+        """Folder of each month's rows; None for a version that holds the rows itself."""
+        if version is None or not version.endswith(_BY_MONTH):
+            return None
+        return dict(sorted(map(tuple, self.spark.read.parquet(version).collect())))
+
+    def upsert_by_month(self, layer: str, name: str, rows: DataFrame, key: str = "order_id", date_column: str = "order_date",
+                        replace: bool = False) -> list[str]:
+        """Replace the stored rows that have a key of ``rows`` by ``rows``; returns the months written.
+
+        Written are the months of the new rows and those that their keys were in
+        before, so a row whose date has changed moves.  To find the latter, only
+        the key and date columns are read.  With ``replace`` all old rows go.
+        """
+        month = F.coalesce(F.substring(F.col(date_column).cast("string"), 1, 7), F.lit("none"))
+        current = None if replace else self.current_version(layer, name)
+        months = self._months(current) or {}
+        if current:
+            rows = stored(rows, "changes")
+            keys = rows.select(key).distinct()
+            before = self.read(layer, name).join(keys, key, "left_semi").select(month)
+            touched = {m for m, in before.union(rows.select(month)).distinct().collect()}
+            # A table that was written as a whole so far is cut into months.
+            old = [path for m, path in months.items() if m in touched] if months else [current]
+            if old:
+                rows = self.spark.read.parquet(*old).join(keys, key, "left_anti").unionByName(rows)
+            months = {m: path for m, path in months.items() if m not in touched}
+        folder = f"{self.table_dir(layer, name)}/months/{uuid.uuid4().hex}"
+        split = rows.withColumn("part_month", month)
+        split.repartition("part_month", F.pmod(F.hash(key), F.lit(FILES_PER_MONTH))).write.partitionBy("part_month").parquet(folder)
+        written = {s.getPath().getName().split("=", 1)[1]: f"{folder}/{s.getPath().getName()}"
+                   for s in self._fs(folder).listStatus(self._path(folder)) if s.isDirectory()}
+        if not written and not months:  # an empty table still has columns
+            rows.write.parquet(f"{folder}/none")
+            written = {"none": f"{folder}/none"}
+        self.write(layer, name, self.spark.createDataFrame(sorted((months | written).items()), "month string, path string"),
+                   suffix=_BY_MONTH)
+        return sorted(written)
+
+    def write(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              suffix: str = "") -> str:
         """Write ``df`` as the next version of the table and make it current."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        version = f"{self.table_dir(layer, name)}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        version = f"{self.table_dir(layer, name)}/v{stamp}-{uuid.uuid4().hex[:8]}{suffix}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -112,6 +163,13 @@ class Warehouse:
             return
         self._ensure_database(layer)
         table = self.qualified(layer, name)
+        months = self._months(version)
+        if self.spark.catalog.tableExists(table) and (self.spark.catalog.getTable(table).tableType == "VIEW") != bool(months):
+            self.spark.sql(f"DROP {'TABLE' if months else 'VIEW'} {table}")
+        if months:
+            selects = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in months.values())
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {selects}")
+            return
         if self.spark.catalog.tableExists(table):
             same_schema = self.spark.table(table).schema == self.spark.read.parquet(version).schema
             if same_schema:
