@@ -17,9 +17,10 @@ import hashlib
 import io
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.ranking import nullable
 from orderlake.session import stored
 
-#: A block closes once it has this many different parts of texts; about 150 MB of memory.
-BLOCK_PARTS = 200_000
+#: A block closes once it has this many different parts of texts; about 50 MB of memory.
+BLOCK_PARTS = 100_000
 #: How byte-level BPE files of this kind cut texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r" (?<=\S )(?=\S)")
@@ -59,7 +60,9 @@ class Aligner:
         alphabet, added = _byte_alphabet(), {t["content"] for t in rules["added_tokens"]}
         ranks = {bytes(alphabet[c] for c in token): i for token, i in vocabulary.items() if token not in added}
         self.encode_a = tiktoken.Encoding("aligned", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.bytes_a = {i: token for token, i in ranks.items()}
+        self.length_a = {i: len(token) for token, i in ranks.items()}
+        if any(bytes([b]) not in ranks for b in range(256)):
+            raise ValueError("only vocabularies with all single bytes can be aligned")
 
         self.model = SentencePieceProcessor(model_proto=pieces)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
@@ -67,30 +70,53 @@ class Aligner:
             raise ValueError("only models without pieces that run over the end of a word can be aligned")
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace(_SPACE, " ").encode()
                         for i, name in enumerate(names)]
-        self.length_a = {i: len(token) for i, token in self.bytes_a.items()}
         self.length_b = list(map(len, self.bytes_b))
+        self.names = list(map(str, range(max(len(names), *ranks.values()) + 1)))
 
-    def align(self, parts: list[str]) -> Iterator[tuple[int, int, str, list[int]] | None]:
-        """For each part, with a space before it: tokens of A and B, the groups as text, and the links.
+    def align(self, parts: list[str]) -> Iterator[tuple[int, int, int, str, list[int]] | None]:
+        """For each part, with a space before it: tokens of A and B, groups, the groups as text, and the links.
 
         A link is the id of A times 2^32 plus the id of B.  None stands for a
-        part whose bytes one of the tokenizers doesn't keep.
+        part whose bytes B doesn't keep; A has a token for every byte.
         """
-        for part, b in zip(parts, self.model.encode(parts, num_threads=1)):
-            a, whole = self.encode_a(" " + part), b" " + part.encode()
-            if b"".join([self.bytes_b[i] for i in b]) != whole or b"".join([self.bytes_a[i] for i in a]) != whole:
+        # Parts that begin and end with a word are encoded together, as neither tokenizer joins them.
+        edge = [i for i, part in enumerate(parts) if part[:1].isspace() or part[-1:].isspace()]
+        for start, end in zip([0, *(i + 1 for i in edge)], [*edge, len(parts)]):
+            if start < end:
+                yield from self._aligned(parts[start:end])
+            if end < len(parts):
+                yield from self._aligned([parts[end]])
+
+    def _aligned(self, parts: list[str]) -> Iterator[tuple[int, int, int, str, list[int]] | None]:
+        name, length_a, bytes_b = self.names, self.length_a, self.bytes_b
+        text = " ".join(parts)
+        b = self.model.encode(text)
+        tokens = [bytes_b[i] for i in b]
+        if b"".join(tokens) != b" " + text.encode():
+            if len(parts) == 1:
                 yield None
-                continue
-            ends_a = dict(zip(accumulate([self.length_a[i] for i in a]), range(1, len(a) + 1)))
-            ends_b = dict(zip(accumulate([self.length_b[i] for i in b]), range(1, len(b) + 1)))
-            groups, links, from_a, from_b = [], [], 0, 0
-            for end in sorted(ends_a.keys() & ends_b.keys()):
-                to_a, to_b = ends_a[end], ends_b[end]
+            else:
+                for part in parts:
+                    yield from self._aligned([part])
+            return
+        a = self.encode_a(" " + text)
+        ends_a = dict(zip(accumulate([length_a[i] for i in a]), count(1)))
+        ends_b = dict(zip(accumulate(map(len, tokens)), count(1)))
+        part_ends = accumulate([len(part.encode()) + 1 for part in parts])
+        groups, links, from_a, from_b, part_end, part_a, part_b = [], [], 0, 0, next(part_ends), 0, 0
+        for end in sorted(ends_a.keys() & ends_b.keys()):
+            to_a, to_b = ends_a[end], ends_b[end]
+            if to_a == from_a + 1 and to_b == from_b + 1:
+                groups.append(f"{name[a[from_a]]}|{name[b[from_b]]}")
+                links.append(a[from_a] << 32 | b[from_b])
+            else:
                 ours, theirs = a[from_a:to_a], b[from_b:to_b]
-                groups.append(f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}")
+                groups.append(f"{','.join([name[i] for i in ours])}|{','.join([name[i] for i in theirs])}")
                 links += self._links(ours, theirs)
-                from_a, from_b = to_a, to_b
-            yield len(a), len(b), ";".join(groups), links
+            from_a, from_b = to_a, to_b
+            if end == part_end:
+                yield to_a - part_a, to_b - part_b, len(groups), ";".join(groups), links
+                groups, links, part_end, part_a, part_b = [], [], next(part_ends, -1), to_a, to_b
 
     def _links(self, ours: list[int], theirs: list[int]) -> list[int]:
         """Links of one group: pairs of tokens that share bytes."""
@@ -129,44 +155,43 @@ class _Block:
     def __init__(self, aligner: Aligner):
         self.aligner = aligner
         self.numbers: dict[str, int] = {}  # of the parts
-        self.aligned: list[tuple | None] = []
-        self.rows: list[tuple] = []
+        self.groups: list[str | None] = []  # of each part, None where it can't be aligned
+        self.sizes, self.links = array("q"), array("q")  # four figures a part; the links of all parts in order
+        self.docs: list[tuple[int | None, str]] = []
         self.used: list[np.ndarray] = []
 
     def add(self, doc: int | None, text: str | None) -> None:
-        used, digest, sizes, whole, first = [], hashlib.sha256(), np.zeros(4, np.int64), bool(text), True
+        used, digest, whole = [], hashlib.sha256(), bool(text)
         for parts in _parts(text or ""):
             new = [p for p in dict.fromkeys(parts) if p not in self.numbers]
             for part, found in zip(new, self.aligner.align(new)):
-                self.numbers[part] = len(self.aligned)
-                if found:
-                    n_a, n_b, groups, links = found
-                    found = n_a, n_b, groups.count(";") + 1, groups, np.array(links, np.int64)
-                self.aligned.append(found)
+                n_a, n_b, n_groups, groups, links = found or (0, 0, 0, None, [])
+                self.numbers[part] = len(self.groups)
+                self.groups.append(groups)
+                self.sizes.extend((n_a, n_b, n_groups, len(links)))
+                self.links.extend(links)
             numbers = [self.numbers[p] for p in parts]
-            found = [self.aligned[i] for i in numbers]
-            if None in found:
+            groups = [self.groups[i] for i in numbers]
+            if None in groups:
                 whole = False
                 break
+            digest.update((";" * bool(used) + ";".join(groups)).encode())
             used.append(np.array(numbers, np.uint32))
-            sizes += [sum(f[0] for f in found), sum(f[1] for f in found), sum(f[2] for f in found), sum(len(f[4]) for f in found)]
-            digest.update((("" if first else ";") + ";".join([f[3] for f in found])).encode())
-            first = False
-        self.rows.append((doc, *(sizes.tolist() if whole else [0] * 4), digest.hexdigest() if whole else ""))
+        self.docs.append((doc, digest.hexdigest() if whole else ""))
         self.used.append(np.concatenate(used) if whole else np.zeros(0, np.uint32))
 
     def packed(self) -> pd.DataFrame:
-        links = [found[4] if found else np.zeros(0, np.int64) for found in self.aligned]
-        used = np.concatenate(self.used)
-        uses = np.repeat(np.bincount(used, minlength=len(links)), list(map(len, links)))
-        pairs, place = np.unique(np.concatenate([*links, np.zeros(0, np.int64)]), return_inverse=True)
+        sizes = np.array(self.sizes, np.int64).reshape(-1, 4)
+        used, used_ends = np.concatenate(self.used), np.cumsum(list(map(len, self.used)))
+        uses = np.repeat(np.bincount(used, minlength=len(sizes)), sizes[:, 3])
+        pairs, place = np.unique(np.array(self.links, np.int64), return_inverse=True)
         times = np.zeros(len(pairs), np.int64)
         np.add.at(times, place, uses)
-        ids, *sizes, digests = zip(*self.rows)
+        ids, digests = zip(*self.docs)
         file = io.BytesIO()
         np.savez(file, ids=np.array([i or 0 for i in ids], np.int64), no_id=np.array([i is None for i in ids]),
-                 sizes=np.array(sizes, np.int64), digests=np.array(digests), used=used, used_ends=np.cumsum(list(map(len, self.used))),
-                 links=place.astype(np.uint32), link_ends=np.cumsum(list(map(len, links)), dtype=np.int64))
+                 sizes=np.array([_sums(column[used], used_ends) for column in sizes.T]), digests=np.array(digests),
+                 used=used, used_ends=used_ends, links=place.astype(np.uint32), link_ends=np.cumsum(sizes[:, 3]))
         return pd.DataFrame({"pairs": [pairs], "times": [times], "content": [file.getvalue()]})
 
 
@@ -201,10 +226,10 @@ def align_tokens(docs: DataFrame, bpe_file: str, piece_file: str, id_col: str =
         for rows in batches:
             for doc, text in zip(rows["id"], rows["text"]):
                 block.add(None if pd.isna(doc) else int(doc), text)
-                if len(block.aligned) >= BLOCK_PARTS or len(block.rows) >= BLOCK_PARTS:
+                if len(block.groups) >= BLOCK_PARTS or len(block.docs) >= BLOCK_PARTS:
                     yield block.packed()
                     block = _Block(aligner)
-        if block.rows:
+        if block.docs:
             yield block.packed()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
