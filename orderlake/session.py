@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Settings the jobs are designed for.  Business times carry no zone, load
 #: stamps are UTC instants, so the session zone is pinned to UTC.
 RECOMMENDED_CONF = {
@@ -63,8 +65,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
 
     The rows are computed once and survive a lost executor, and plans built on
-    the result start from files instead of the whole lineage.
+    the result start from files instead of the whole lineage.  The shuffle files
+    of the write are deleted with its end instead of some time later.
     """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    before = spark.conf.get(_CLEAN_SHUFFLES, None)
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_CLEAN_SHUFFLES) if before is None else spark.conf.set(_CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
