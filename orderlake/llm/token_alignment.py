@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.ranking import nullable
 from orderlake.session import stored
 
-#: A block closes once it has this many different parts of texts; about 50 MB of memory.
-BLOCK_PARTS = 100_000
+#: A block closes once it has this many different parts of texts; about 25 MB of memory.
+BLOCK_PARTS = 50_000
 #: How byte-level BPE files of this kind cut texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r" (?<=\S )(?=\S)")
