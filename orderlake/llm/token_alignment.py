@@ -188,10 +188,13 @@ class _Block:
         times = np.zeros(len(pairs), np.int64)
         np.add.at(times, place, uses)
         ids, digests = zip(*self.docs)
+        # The narrowest types that hold the values: these bytes are stored and then shuffled once.
+        used, place = used.astype(np.min_scalar_type(len(sizes))), place.astype(np.min_scalar_type(len(pairs)))
+        n_links = sizes[:, 3].astype(np.min_scalar_type(sizes[:, 3].max(initial=0)))
         file = io.BytesIO()
         np.savez(file, ids=np.array([i or 0 for i in ids], np.int64), no_id=np.array([i is None for i in ids]),
-                 sizes=np.array([_sums(column[used], used_ends) for column in sizes.T]), digests=np.array(digests),
-                 used=used, used_ends=used_ends, links=place.astype(np.uint32), link_ends=np.cumsum(sizes[:, 3]))
+                 sizes=np.array([_sums(column[used], used_ends) for column in sizes.T]), digests=np.array(digests, "S64"),
+                 used=used, used_ends=used_ends, links=place, n_links=n_links)
         return pd.DataFrame({"pairs": [pairs], "times": [times], "content": [file.getvalue()]})
 
 
@@ -237,14 +240,14 @@ def align_tokens(docs: DataFrame, bpe_file: str, piece_file: str, id_col: str =
             for content, pairs, counts, best in zip(*(rows[c] for c in ("content", "pair", "count", "best"))):
                 block = np.load(io.BytesIO(content))
                 order = np.argsort(pairs) if pairs is not None else []
-                figures = []
+                used, link_ends, figures = block["used"], np.cumsum(block["n_links"], dtype=np.int64), []
                 for values in (best, counts):
                     links = np.asarray(values, np.int64)[order][block["links"]] if len(order) else np.zeros(0, np.int64)
-                    figures.append(_sums(_sums(links, block["link_ends"])[block["used"]], block["used_ends"]))
+                    figures.append(_sums(_sums(links, link_ends)[used], block["used_ends"]))
                 yield pd.DataFrame({id_col: nullable(block["ids"], block["no_id"]),
                                     **dict(zip(("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
                                                [*block["sizes"], *figures])),
-                                    "groups_sha256": block["digests"]})
+                                    "groups_sha256": block["digests"].astype(str)})
 
     # As text, so that large ids beside nulls stay exact.
     given = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
