@@ -198,13 +198,14 @@ def removed_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                     doc, begin = np.repeat(doc, counts), np.repeat(starts - np.cumsum(counts) + counts, counts)
                     begin += np.arange(len(begin))
                     at = begin + bounds[doc]
+                    # The two columns that change from row to row stand together: shuffle files compress better.
                     yield pd.DataFrame({"id": rows["id"].to_numpy()[doc], "key": rows["key"].to_numpy()[doc],
-                                        "start": begin, "string": _hashes(short, at, at + length).view(np.int64)})
+                                        "string": _hashes(short, at, at + length).view(np.int64), "start": begin})
 
         return _settled(frames(), "string", "string")
 
     single = docs.join(open_, ["id", "key"]).mapInPandas(
-        strings, "id long, key long, start int, string long, settled boolean")
+        strings, "id long, key long, string long, start int, settled boolean")
     single = single.withColumn("first", F.min("id").over(Window.partitionBy("string"))).where("settled or first < id")
     return judged.where("gone").select("id", "key", "start", "end").unionByName(
         single.select("id", "key", "start", (F.col("start") + length).alias("end")))
