@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.words import computed
+from orderlake.llm.words import computed, numbered
 from orderlake.session import stored
 
 #: Shingles of benchmark items that one pass over the documents looks for; larger benchmarks take several passes.
@@ -136,13 +136,13 @@ def _hits(texts: DataFrame, hashes: dict[int, list[int]]) -> DataFrame:
     return computed(texts, "hits", hits).where(F.size("hits") > 0)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      **settings) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **settings) -> DataFrame:
     """Documents in which no benchmark item was found, with all their columns.
 
     Rows are told apart by their text, so a null or repeated id never takes a clean document with it.
     """
-    digest = F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))), F.crc32(F.coalesce(F.col(text_col), F.lit("")))
-    keyed = docs.withColumn("_digest", F.struct(*digest))
+    given, (text_col,) = numbered(docs, text_col)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = given.withColumn("_digest", F.struct(F.xxhash64(text), F.crc32(text)))
     found = contaminated_documents(keyed, benchmark, "_digest", text_col, **settings).select("_digest").distinct()
-    return keyed.join(found, "_digest", "left_anti").select(*docs.columns)
+    return keyed.join(found, "_digest", "left_anti").select(*given.columns).toDF(*docs.columns)

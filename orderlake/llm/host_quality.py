@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.words import SPACES, characters_in, computed, words
+from orderlake.llm.words import SPACES, characters_in, computed, numbered, words
 from orderlake.session import stored
 
 SYMBOLS = "#*$%&|<>"
@@ -57,7 +57,8 @@ def host_verdicts(counted: DataFrame, host_col: str = "source", most_failing: fl
 
     The prior is fitted by the first two moments of the hosts' own rates; when
     they differ no more than chance explains, every host gets the common rate.
-    A null host is a host of its own.
+    A null host is a host of its own.  A single host has no others to compare
+    with and never fails as a whole.
     """
     hosts = stored(counted.groupBy(F.col(host_col).alias("host")).agg(
         F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failures")), "hosts")
@@ -81,8 +82,6 @@ def judged(counted: DataFrame, hosts: DataFrame, host_col: str = "source") -> Da
 
 def drop_low_quality(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Documents that pass the rules and whose host does, with their columns as they were."""
-    names = [f"_c{i}" for i in range(len(docs.columns))]
-    renamed = docs.toDF(*names)
-    text, host = (names[docs.columns.index(c)] for c in (text_col, host_col))
-    counted = rule_counts(renamed, text)
-    return judged(counted, host_verdicts(counted, host), host).where("kept").select(*names).toDF(*docs.columns)
+    given, (text, host) = numbered(docs, text_col, host_col)
+    counted = stored(rule_counts(given, text), "quality")  # the verdicts on hosts and on documents both need the counts
+    return judged(counted, host_verdicts(counted, host), host).where("kept").select(*given.columns).toDF(*docs.columns)

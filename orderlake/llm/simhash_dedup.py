@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.words import numbered
 from orderlake.operators.components import connected_components
 from orderlake.session import stored
 
@@ -137,27 +138,36 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     prints = stored(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle).alias("print")),
                     "fingerprints")
+    return _grouped(prints, radius).withColumnRenamed("id", id_col)
+
+
+def _grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """Rows of ``id`` and ``print`` with the group of each."""
     distinct = stored(prints.groupBy("print").agg(F.min("id").alias("low")), "fingerprints")
     roots = connected_components(fingerprint_links(distinct.select("print"), radius))
     grouped = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "low", F.coalesce("root", "print").alias("group_print"))
     lowest = grouped.groupBy("group_print").agg(F.min("low").alias("component_id"))
     groups = grouped.join(lowest, "group_print").select("print", "group_print", "component_id")
-    return prints.join(groups, "print").select(F.col("id").alias(id_col), "print", "group_print", "component_id")
+    return prints.join(groups, "print").select("id", "print", "group_print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                          radius: int = 2) -> DataFrame:
     """Keep one document of each group, the one with the smallest id, with all its columns.
 
-    Of rows that repeat that id with the same fingerprint, one stays.
+    A document without an id stays only if its whole group has none.  Of rows
+    that repeat the chosen id and its fingerprint, one stays.
     """
-    key = ["_key", "_print"]  # a text key, so that null ids are told from others and share the join's partitioning
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, radius)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_key"), F.col("print").alias("_print")).distinct()
-    keyed = docs.select("*", F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_key"),
-                        fingerprints(F.col(text_col), shingle).alias("_print"))
+    given, (id_col, text_col) = numbered(docs, id_col, text_col)
+    # A text key, so that null ids are told from others and share the join's partitioning.
+    keyed = stored(given.select("*", F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_key"),
+                                fingerprints(F.col(text_col), shingle).alias("_print")), "fingerprints")
+    groups = _grouped(keyed.select(F.col(id_col).alias("id"), F.col("_print").alias("print")), radius)
+    first = groups.groupBy("group_print").agg(F.min(F.struct(F.col("id").isNull(), "id", "print")).alias("first"))
+    kept = first.select(F.coalesce(F.col("first.id").cast("string"), F.lit("")).alias("_key"),
+                        F.col("first.print").alias("_print"))
+    key = ["_key", "_print"]
     return (keyed.join(kept, key, "left_semi")
             .withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy(*key))).where("_copy = 1")
-            .select(*docs.columns))
+            .select(*given.columns).toDF(*docs.columns))

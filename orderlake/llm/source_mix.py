@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.words import n_words
+from orderlake.llm.words import n_words, numbered
 from orderlake.session import stored
 
 BUCKET = 128
@@ -136,9 +136,10 @@ def _with_source(rows: DataFrame, targets: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     **settings) -> DataFrame:
     """The mix itself: every document as often as :func:`mix_sources` takes it, with all its columns."""
-    copies = mix_sources(docs, id_col, text_col, source_col, **settings).where("copies > 0").select(
+    given, (id_col, text_col, source_col) = numbered(docs, id_col, text_col, source_col)
+    copies = mix_sources(given, id_col, text_col, source_col, **settings).where("copies > 0").select(
         F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
         F.array_repeat(F.lit(1), F.col("copies")).alias("_copies"))
     same = (F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
             & (n_words(F.col(text_col)) == F.col("_size")))
-    return docs.join(copies, same).withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    return given.join(copies, same).withColumn("_copy", F.explode("_copies")).select(*given.columns).toDF(*docs.columns)

@@ -32,3 +32,9 @@ def computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     the output of a generator, here one that makes a single row.
     """
     return df.withColumn(name, F.explode(F.array(value)))
+
+
+def numbered(docs: DataFrame, *columns: str) -> tuple[DataFrame, list[str]]:
+    """``docs`` with columns named by position, so that none clashes with a helper column, and the new names of ``columns``."""
+    names = [f"_c{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names), [names[docs.columns.index(c)] for c in columns]
