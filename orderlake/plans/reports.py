@@ -18,6 +18,7 @@ from orderlake.functions.money import discounted_total
 from orderlake.functions.stock import stock_status
 from orderlake.functions.text import clean_status, is_sales_status, trim_spaces
 from orderlake.plans.models import sales_rows
+from orderlake.session import stored
 
 GUEST_CUSTOMER_ID = 1
 
@@ -90,20 +91,19 @@ def cancellation_rate_by_category(fact: DataFrame) -> DataFrame:
 def stock_cover_days(raw_orders: DataFrame, stock_levels: DataFrame, window_days: int = 28) -> DataFrame:
     """Days of stock left per product at the pace of the last ``window_days`` days of sales.
 
-    The window end (latest sales date) is one aggregated scalar, used as a
-    literal so the date filter reaches the scan.
+    The window ends with the latest sales date.  Units are summed per product and
+    day and stored before it is looked up, so that the orders are derived once.
     """
-    sales = sales_orders(raw_orders)
-    end = sales.agg(F.max(F.to_date("order_date")).alias("d")).first()["d"]
+    units = F.sum(F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")).alias("units")
+    sales = stored(sales_orders(raw_orders).groupBy("product_id", F.to_date("order_date").alias("day")).agg(units), "daily_units")
+    end = sales.agg(F.max("day").alias("d")).first()["d"]
     products = stock_levels.groupBy("product_id").agg(F.sum("quantity_on_hand").cast("bigint").alias("on_hand"))
     if end is None:
         pace = products.select("product_id", F.lit(0.0).alias("daily_units"))
     else:
         start = end - timedelta(days=window_days - 1)
-        recent = sales.where((F.to_date("order_date") >= F.lit(start)) & (F.to_date("order_date") <= F.lit(end)))
-        pace = (recent.groupBy("product_id")
-                .agg((F.sum(F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")) / F.lit(float(window_days)))
-                     .alias("daily_units")))
+        pace = (sales.where(F.col("day") >= F.lit(start)).groupBy("product_id")
+                .agg((F.sum("units") / F.lit(float(window_days))).alias("daily_units")))
     joined = products.join(pace, "product_id", "left").withColumn(
         "daily_units", F.coalesce("daily_units", F.lit(0.0)).cast("double"))
     return joined.select("product_id", "on_hand", "daily_units",
