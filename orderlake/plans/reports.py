@@ -124,17 +124,18 @@ def warehouse_stock_summary(stg_inventory: DataFrame) -> DataFrame:
 
 
 def state_sales_rollup(fact: DataFrame) -> DataFrame:
-    """Sales by state and category with per-state subtotals and a grand total (ROLLUP)."""
-    sales = sales_rows(fact)
+    """Sales by state and category with per-state subtotals and a grand total (ROLLUP).
+
+    The grand total exists even when there are no sales: a row of zero orders is
+    added and gives way to the computed one, so the fact is derived only once.
+    """
     measures = [F.count_distinct("order_id").alias("orders"), F.sum("total_amount").cast("decimal(18,2)").alias("revenue")]
-    rolled = (sales.rollup("customer_state", "category").agg(F.grouping_id().alias("gid"), *measures)
-              .where(F.col("gid") != 3))
-    level = F.when(F.col("gid") == 0, 2).otherwise(1)
-    # the grand total is a global aggregate, so it exists even when there are no sales rows
-    total = sales.agg(*measures).select(F.lit(0).alias("rollup_level"), F.lit(None).cast("string").alias("customer_state"),
-                                        F.lit(None).cast("string").alias("category"), "orders", "revenue")
-    return (rolled.select(level.cast("int").alias("rollup_level"), "customer_state", "category", "orders", "revenue")
-            .unionByName(total.withColumn("rollup_level", F.col("rollup_level").cast("int"))))
+    level = F.when(F.col("gid") == 0, 2).when(F.col("gid") == 1, 1).otherwise(0)
+    rolled = (sales_rows(fact).rollup("customer_state", "category").agg(F.grouping_id().alias("gid"), *measures)
+              .select(level.alias("rollup_level"), "customer_state", "category", "orders", "revenue"))
+    none = fact.sparkSession.createDataFrame([(0, None, None, 0, None)], rolled.schema)
+    return (rolled.unionByName(none).groupBy("rollup_level", "customer_state", "category")
+            .agg(F.max("orders").alias("orders"), F.max("revenue").alias("revenue")))
 
 
 def discount_band_revenue(raw_orders: DataFrame) -> DataFrame:
