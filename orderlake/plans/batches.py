@@ -71,11 +71,13 @@ def replayed_file_report(landing: DataFrame, feed: DataFrame) -> DataFrame:
     Multiset equality without hashing: lines are counted per distinct content
     in each delivery, the two copies are inner-joined on content with
     null-safe equality, and the copies are equal when every distinct line of
-    both matches with the same count.
+    both matches with the same count.  Only the lines of re-sent names are
+    compared, a small part of all.
     """
     seq = delivery_sequence(landing).where(F.col("name_rank") > 1)
     pairs = seq.select("delivery_id", "previous_delivery_id")
-    content = feed.groupBy("delivery_id", *ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    compared = pairs.select("delivery_id").union(pairs.select("previous_delivery_id")).distinct()
+    content = feed.join(F.broadcast(compared), "delivery_id", "left_semi").groupBy("delivery_id", *ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     distinct_lines = content.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("kinds"),
                                                         F.sum("n").alias("lines"))
     this = pairs.join(content, "delivery_id")
