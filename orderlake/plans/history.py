@@ -46,10 +46,11 @@ def backlog_by_name(inputs: OrderInputs) -> DataFrame:
     """Final raw orders when the backlog is walked in file-name order, flagged where arrival order differs.
 
     Both walks come out of one aggregation per order_id (two ``max_by``), so
-    comparing them costs a single shuffle.
+    comparing them costs a single shuffle.  Lines are shuffled before they are
+    combined: two candidates an order would make them twice as wide.
     """
     payload = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("delivery_id"))
-    both = (applied_lines(inputs).groupBy("order_id")
+    both = (applied_lines(inputs).repartition("order_id").groupBy("order_id")
             .agg(F.max_by(payload, F.struct(*NAME_ORDER)).alias("by_name"),
                  F.max_by(payload, F.struct(*ARRIVAL_ORDER)).alias("by_arrival")))
     differs = F.lit(False)
@@ -61,14 +62,17 @@ def backlog_by_name(inputs: OrderInputs) -> DataFrame:
 
 
 def late_arrival_report(inputs: OrderInputs) -> DataFrame:
-    """How many days after its order day each order first arrives in a valid delivery."""
+    """How many days after its order day each order first arrives in a valid delivery.
+
+    Each line is cut down to its days and arrival before it is shuffled, and an
+    order's lines are compared only after that, so that tasks need little memory.
+    """
     valid = (batch_verdicts(inputs.landing, inputs.feed).where(F.col("failed_check").isNull())
              .select("delivery_id", "delivered_at"))
-    first = (inputs.feed.join(valid, "delivery_id")
-             .groupBy("order_id")
-             .agg(F.min_by(F.struct(F.col("delivered_at"), F.col("order_date")),
-                           F.struct(*ARRIVAL_ORDER)).alias("first")))
-    lag = F.datediff(utc_date("first.delivered_at"), F.to_date(parse_iso_timestamp("first.order_date")))
-    return (first.where(F.col("first.order_date").isNotNull())
-            .groupBy(lag.cast("int").alias("lag_days"))
+    lines = (inputs.feed.join(F.broadcast(valid), "delivery_id")
+             .select("order_id", *ARRIVAL_ORDER, F.to_date(parse_iso_timestamp("order_date")).alias("order_day")))
+    precedes = F.lag(F.lit(True)).over(Window.partitionBy("order_id").orderBy(*ARRIVAL_ORDER))
+    first = lines.withColumn("_precedes", precedes).where("_precedes is null")
+    return (first.where(F.col("order_day").isNotNull())
+            .groupBy(F.datediff(utc_date("delivered_at"), "order_day").cast("int").alias("lag_days"))
             .agg(F.count(F.lit(1)).alias("orders")))
