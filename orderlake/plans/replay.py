@@ -39,7 +39,7 @@ LOOKBACK = timedelta(days=2)
 def daily_versions(inputs: OrderInputs) -> DataFrame:
     """Per order and UTC load day: the raw row after that day's loads, and whether it is the first day."""
     payload = F.struct(*[F.col(c) for c in ORDER_COLUMNS], "delivery_id")
-    lines = applied_lines(inputs).withColumn("day", utc_date("delivered_at"))
+    lines = applied_lines(inputs).withColumn("day", utc_date("delivered_at")).repartition("order_id")
     per_day = (lines.groupBy("order_id", "day")
                .agg(F.max_by(payload, F.struct(*ARRIVAL_ORDER)).alias("r"))
                .select("order_id", "day", *[F.col(f"r.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"],

@@ -39,5 +39,5 @@ class OrderInputs:
         from pyspark.sql import functions as F
 
         landing = self.landing.where(F.col("delivered_at") < F.lit(instant))
-        feed = self.feed.join(landing.select("delivery_id"), "delivery_id", "left_semi")
+        feed = self.feed.join(F.broadcast(landing.select("delivery_id")), "delivery_id", "left_semi")
         return OrderInputs(landing=landing, feed=feed, ledger=self.ledger)
