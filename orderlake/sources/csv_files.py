@@ -6,8 +6,8 @@ file's own header decides: text is read line by line with its file path, lines
 that a quoted line break cut apart are joined again (:func:`records`), the first
 record of a file is its header, every record is parsed with ``from_csv`` and
 each wanted column is picked by its position in that file's header.  Headers are
-aggregated per file (a small table) and joined back; no file is read on the
-driver.
+aggregated per file and sent to the lines, so no text is shuffled to find its
+header, and one large file is parsed by as many tasks as it has splits.
 
 A header-only file yields no rows; a column missing from a header is NULL;
 extra columns are dropped; empty fields are NULL; spaces are kept; blank lines
@@ -67,7 +67,7 @@ def records(lines: DataFrame) -> DataFrame:
     number of quotes take this way; the lines of all others are their records.
     """
     odd = (F.char_length("value") - F.char_length(F.translate("value", '"', ""))) % 2
-    broken = lines.where(odd == 1).select("_path").distinct()
+    broken = F.broadcast(lines.where(odd == 1).select("_path").distinct())
     cut = lines.join(broken, "_path", "left_semi").withColumn("_odd", odd)
     split, in_split = ["_path", "_block"], Window.partitionBy("_path", "_block").orderBy("_line")
     splits_before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +115,7 @@ def parse_by_header(found: DataFrame, columns: dict[str, str], file_column: str
     header_names = _as_array(F.from_csv(F.col("_header"), schema, CSV_READ_OPTIONS), width)
     named = headers.select("_path", "_header_line", header_names.alias("_names"))
     is_data = F.col("_line") != F.col("_header_line")
-    data = (found.join(named, "_path").where(is_data)
+    data = (found.join(F.broadcast(named), "_path").where(is_data)
             .withColumn("_values", _as_array(F.from_csv(F.col("value"), schema, CSV_READ_OPTIONS), width)))
     picked, unreadable = [], F.lit(False)
     for name, dtype in columns.items():
