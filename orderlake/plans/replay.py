@@ -3,19 +3,20 @@
 The refresh of day d reads the fact left by day d-1 (its newest updated_at
 gives the cutoff) and replaces every order whose *current* raw row is
 updated at or after the cutoff.  Customers and products are fixed inputs, so
-a fact row is a function of the raw row it was derived from; the replay
-therefore keeps, per order, only two pointers into the version table:
-
-* ``raw_day`` / ``raw_u``  - the day of the raw row the order has now and its updated_at;
-* ``fact_day`` / ``fact_u`` - the day of the raw row the fact was last derived from.
-
-Each day is one map-side pass over that state (the day's versions are
-joined in, usually by broadcast; orders first seen that day are appended),
-written to its own folder, so lineage is cut daily and a stopped replay
-resumes at the first day without a committed state.  The newest fact
-``updated_at`` is observed while the state is written, which yields the
-next day's cutoff without another pass.  The fact rows themselves are
-materialised once at the end from the pointers.
+a fact row is a function of the raw row it was derived from.  Two logs hold
+the raw orders and the fact between days, and both grow by a day's changes
+only, never by all orders:
+
+* ``versions`` - each order's raw row after a day that changed it;
+* ``fact``     - per day, the orders that the refresh replaced, with the day of
+  the raw row taken (``fact_day``) and its updated_at (``fact_u``).
+
+An order's fact row is its last entry.  While the cutoff doesn't fall, only the
+day's own changes can enter the fact: rows of other orders at or after the cutoff
+entered it before.  If replaced rows take the newest updated_at back, the cutoff
+falls, and the current rows of all orders are looked at again.  A stopped replay
+resumes at the first day without a committed entry.  The fact rows themselves
+are materialised once at the end.
 """
 
 from __future__ import annotations
@@ -34,22 +35,22 @@ from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources.tables import OrderInputs
 
 LOOKBACK = timedelta(days=2)
+#: Tasks, and so files, that write the versions of one day at most.
+FILES_PER_DAY = 4
+_ENTRY = "order_id bigint, fact_day date, fact_u timestamp_ntz, day date"
 
 
 def daily_versions(inputs: OrderInputs) -> DataFrame:
-    """Per order and UTC load day: the raw row after that day's loads, and whether it is the first day."""
-    payload = F.struct(*[F.col(c) for c in ORDER_COLUMNS], "delivery_id")
-    lines = applied_lines(inputs).withColumn("day", utc_date("delivered_at")).repartition("order_id")
-    per_day = (lines.groupBy("order_id", "day")
-               .agg(F.max_by(payload, F.struct(*ARRIVAL_ORDER)).alias("r"))
-               .select("order_id", "day", *[F.col(f"r.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"],
-                       F.col("r.delivery_id").alias("delivery_id")))
-    first = F.min("day").over(Window.partitionBy("order_id"))
-    return per_day.withColumn("is_first", F.col("day") == first)
+    """Per order and UTC load day: the raw row after that day's loads, the rows of a day in few tasks."""
+    lines = applied_lines(inputs).withColumn("day", utc_date("delivered_at")).withColumn(
+        "part", F.pmod(F.hash("order_id"), F.lit(FILES_PER_DAY)))
+    follows = F.lead(F.lit(True)).over(Window.partitionBy("day", "part", "order_id").orderBy(*ARRIVAL_ORDER))
+    return (lines.repartition("day", "part").withColumn("_follows", follows).where("_follows is null")
+            .select(*ORDER_COLUMNS, "delivery_id", "day"))
 
 
 class FactReplay:
-    """Runs the replay, persisting the order-level state of each day under ``folder``."""
+    """Runs the replay, persisting the changes of each day under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -64,11 +65,18 @@ class FactReplay:
         fs, jvm = self._fs()
         return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
 
-    def state_path(self, day: date) -> str:
-        return f"{self.folder}/state/day={day.isoformat()}"
+    def entry_path(self, day: date) -> str:
+        return f"{self.folder}/fact/day={day.isoformat()}"
+
+    def _entries(self, days: list[date]) -> DataFrame:
+        """What the refreshes of ``days`` replaced."""
+        return self.spark.read.schema(_ENTRY).option("basePath", f"{self.folder}/fact").parquet(*map(self.entry_path, days))
 
     def run(self, inputs: OrderInputs) -> DataFrame:
-        """Replay every UTC day from the first to the last delivery; returns the final state."""
+        """Replay every UTC day from the first to the last delivery.
+
+        Returns a row per order in the final fact: ``order_id``, ``fact_day`` and ``in_fact``.
+        """
         versions_path = f"{self.folder}/versions"
         if not self._committed(versions_path):
             # partitioned by day, so each day's step reads only that day's folder
@@ -78,65 +86,44 @@ class FactReplay:
                                   F.max(utc_date("delivered_at")).alias("b")).first()
         if span["a"] is None:
             raise ValueError("no deliveries to replay")
-        days_with_versions = {r["day"] for r in versions.select("day").distinct().collect()}
-        state = None
-        newest: datetime | None = None
-        previous_cutoff = None
-        day = span["a"]
-        while day <= span["b"]:
-            path = self.state_path(day)
-            if self._committed(path):
-                state = self.spark.read.parquet(path)
-                newest = None
-                previous_cutoff = None
-                day += timedelta(days=1)
-                continue
-            if state is not None and newest is None:
-                newest = state.agg(F.max("fact_u")).first()[0]
+        days = [span["a"] + timedelta(days=n) for n in range((span["b"] - span["a"]).days + 1)]
+        done = next((n for n, day in enumerate(days) if not self._committed(self.entry_path(day))), len(days))
+        newest_of: dict[date, datetime] = {}  # newest updated_at among the entries of a day
+        newest, previous_cutoff = None, FLOOR
+        if 0 < done < len(days):
+            newest_of = dict(self._entries(days[:done]).where("fact_u is not null").groupBy("day").agg(F.max("fact_u")).collect())
+            newest, previous_cutoff = self._newest(days[:done]), None
+        for n, day in enumerate(days[done:], done):
             cutoff = (newest - LOOKBACK) if newest is not None else FLOOR
-            if state is not None and day not in days_with_versions and cutoff == previous_cutoff:
-                # no raw row changed and the cutoff is the same as yesterday's: the fact cannot change
-                day += timedelta(days=1)
-                continue
+            taken = versions.where(F.col("day") == F.lit(day))
+            if n > 0:
+                if previous_cutoff is None or cutoff < previous_cutoff:
+                    taken = self._current(versions.where(F.col("day") <= F.lit(day)))
+                taken = taken.where(F.col("updated_at") >= ntz_literal(cutoff))
             previous_cutoff = cutoff
-            step = self._advance(state, versions.where(F.col("day") == F.lit(day)), day, cutoff,
-                                 first_refresh=state is None)
-            observed = Observation(f"fact_max_{day.isoformat()}")
-            step.observe(observed, F.max("fact_u").alias("m")).write.mode("overwrite").parquet(path)
-            newest = observed.get.get("m")
-            state = self.spark.read.parquet(path)
-            day += timedelta(days=1)
-        return state
+            observed = Observation(f"fact_{day.isoformat()}")
+            (taken.select("order_id", F.col("day").alias("fact_day"), F.col("updated_at").alias("fact_u"))
+             .observe(observed, F.max("fact_u").alias("newest")).write.mode("overwrite").parquet(self.entry_path(day)))
+            top = observed.get.get("newest")
+            if top is None:
+                continue
+            newest_of[day] = top
+            if newest is None or top >= newest:
+                newest = top
+            else:  # the newest row may have been replaced; rows newer than today's are among these days' entries
+                first = min(d for d, u in newest_of.items() if u > top)
+                newest = self._newest(days[days.index(first):n + 1])
+        return self._entries(days).groupBy("order_id").agg(F.max("fact_day").alias("fact_day")).withColumn("in_fact", F.lit(True))
 
     @staticmethod
-    def _advance(state: DataFrame | None, today: DataFrame, day: date, cutoff: datetime,
-                 first_refresh: bool) -> DataFrame:
-        changes = today.select("order_id", F.col("day").alias("new_day"), F.col("updated_at").alias("new_u"),
-                               "is_first")
-        arrivals = changes.where("is_first").select(
-            "order_id", F.col("new_day").alias("raw_day"), F.col("new_u").alias("raw_u"),
-            F.lit(None).cast("date").alias("fact_day"), F.lit(None).cast("timestamp_ntz").alias("fact_u"),
-            F.lit(False).alias("in_fact"))
-        if state is None:
-            merged = arrivals
-        else:
-            updated = (state.join(changes.where(~F.col("is_first")).drop("is_first"), "order_id", "left")
-                       .select("order_id",
-                               F.when(F.col("new_day").isNotNull(), F.col("new_day")).otherwise(F.col("raw_day"))
-                               .alias("raw_day"),
-                               F.when(F.col("new_day").isNotNull(), F.col("new_u")).otherwise(F.col("raw_u"))
-                               .alias("raw_u"),
-                               "fact_day", "fact_u", "in_fact"))
-            merged = updated.unionByName(arrivals)
-        if first_refresh:
-            take = F.lit(True)
-        else:
-            take = F.col("raw_u") >= ntz_literal(cutoff)
-        take = F.coalesce(take, F.lit(False))
-        return merged.select("order_id", "raw_day", "raw_u",
-                             F.when(take, F.col("raw_day")).otherwise(F.col("fact_day")).alias("fact_day"),
-                             F.when(take, F.col("raw_u")).otherwise(F.col("fact_u")).alias("fact_u"),
-                             (F.col("in_fact") | take).alias("in_fact"))
+    def _current(versions: DataFrame) -> DataFrame:
+        """The last of each order's versions."""
+        return versions.groupBy("order_id").agg(F.max("day").alias("day"), F.max_by("updated_at", "day").alias("updated_at"))
+
+    def _newest(self, days: list[date]) -> datetime | None:
+        """Newest updated_at of the fact rows whose orders were replaced on one of ``days``, the last ones so far."""
+        last = self._entries(days).groupBy("order_id").agg(F.max_by("fact_u", "day").alias("u"))
+        return last.agg(F.max("u")).first()[0]
 
 
 def replayed_fact(state: DataFrame, versions: DataFrame, stg_customers: DataFrame,

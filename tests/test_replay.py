@@ -7,6 +7,7 @@ from orderlake.plans.replay import FactReplay, incremental_vs_full
 from orderlake.queries.common import raw_orders
 from orderlake.session import fresh_folder
 from orderlake.sources.tables import OrderInputs
+from tests.builders import HEADER, at, frames, line
 
 
 def _simulate(lines, days):
@@ -64,3 +65,23 @@ def test_replay_matches_sequential_walk(spark, data_root):
             assert order_id not in diff
         if not in_fact:
             assert diff[order_id]["in_incremental"] is False and diff[order_id]["in_full"] is True
+
+
+def test_each_day_stores_only_its_changes_and_a_falling_cutoff_brings_older_rows_in(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.functions.dates import utc_date
+
+    stamps = [{1: "10", 2: "01", 3: "01"}, {1: "09", 2: "05"}, {1: "07"}, {1: "06"}, {}, {3: "06"}]  # days of March by order
+    inputs = frames(
+        spark, [(n, f"orders_{n}.csv", "web", at(n), HEADER) for n, day in enumerate(stamps, 1) if day],
+        [line(n, order, updated=f"2026-03-{u}T12:00:00") for n, day in enumerate(stamps, 1) for order, u in day.items()])
+    lines = applied_lines(inputs).withColumn("day", utc_date("delivered_at")).collect()
+    expected = {o: r["day"] for o, r in _simulate(lines, [at(n).date() for n in range(1, 7)]).items()}
+    assert expected[2] == at(2).date()  # too old for the refresh of its own day
+
+    replay = FactReplay(spark, fresh_folder(spark, "test_replay_days"))
+    state = replay.run(inputs)
+    assert {r["order_id"]: r["fact_day"] for r in state.collect()} == expected
+    stored = [spark.read.parquet(replay.entry_path(at(n).date())).count() for n in (1, 2, 6)]
+    assert stored == [3, 1, 1]
