@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from orderlake.plans.order_load import applied_lines
+from orderlake.plans.order_load import applied_lines, final_raw_orders
 from orderlake.plans.replay import FactReplay, incremental_vs_full
 from orderlake.queries.common import raw_orders
 from orderlake.session import fresh_folder
@@ -72,7 +72,7 @@ def test_each_day_stores_only_its_changes_and_a_falling_cutoff_brings_older_rows
 
     from orderlake.functions.dates import utc_date
 
-    stamps = [{1: "10", 2: "01", 3: "01"}, {1: "09", 2: "05"}, {1: "07"}, {1: "06"}, {}, {3: "06"}]  # days of March by order
+    stamps = [{1: "10", 2: "01", 3: "01"}, {1: "09", 2: "05"}, {1: "07"}, {1: "06"}, {}, {3: "06", 4: "01"}]  # days of March by order
     inputs = frames(
         spark, [(n, f"orders_{n}.csv", "web", at(n), HEADER) for n, day in enumerate(stamps, 1) if day],
         [line(n, order, updated=f"2026-03-{u}T12:00:00") for n, day in enumerate(stamps, 1) for order, u in day.items()])
@@ -85,3 +85,7 @@ def test_each_day_stores_only_its_changes_and_a_falling_cutoff_brings_older_rows
     assert {r["order_id"]: r["fact_day"] for r in state.collect()} == expected
     stored = [spark.read.parquet(replay.entry_path(at(n).date())).count() for n in (1, 2, 6)]
     assert stored == [3, 1, 1]
+
+    versions = spark.read.parquet(f"{replay.folder}/versions")
+    missed = incremental_vs_full(state, versions, final_raw_orders(inputs)).collect()
+    assert [(r["order_id"], r["in_incremental"], r["in_full"]) for r in missed] == [(4, False, True)]
