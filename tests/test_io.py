@@ -152,3 +152,14 @@ def test_daily_export_round_trip(spark):
     got = sorted(tuple(r) for r in typed.collect())
     assert got[0] == (1, 1, 1, Decimal("1.00"), " shipped", datetime(2026, 3, 1, 10, 0, 0, 5))
     assert got[1] == (2, None, None, None, None, None)
+
+
+def test_order_files_are_read_only_once(spark, tmp_path):
+    from orderlake.sources.csv_files import read_bulk_orders, read_order_files
+
+    file = tmp_path / "orders_1.csv"  # made up for the test
+    file.write_text("order_id,customer_id,product_id,quantity,unit_price,discount_pct,total_amount,status,order_date,updated_at\n"
+                    '1,2,3,4,5.00,0,20.00,"sent,\nthen paid",2026-03-01T00:00:00,2026-03-01T00:00:00\n')
+    scanned, bulk = read_order_files(spark, str(file)), read_bulk_orders(spark, str(file))
+    file.unlink()
+    assert [r["status"] for r in scanned.collect() + bulk.collect()] == ["sent,\nthen paid"] * 2
