@@ -58,6 +58,19 @@ def test_text_of_order_files_is_not_shuffled(spark, large_tables, tmp_path):
         assert orders.count() == 1
 
 
+def test_code_that_reads_order_files_is_short_enough_to_be_compiled(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text(f"{HEADER}\n1,1,1,1,2.00,0,2.00,shipped,2026-03-01T12:00:00,2026-03-01T12:00:00\n")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan has its code before it runs
+    try:
+        for orders in (read_order_files(spark, str(tmp_path)), read_bulk_orders(spark, str(tmp_path))):
+            stages = orders._jdf.queryExecution().debug().codegenToSeq()
+            sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+            assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_reports_derive_their_orders_once(spark, inputs):
     folder = fresh_folder(spark, "test_reports")
     latest_versions(applied_lines(inputs)).select(*ORDER_COLUMNS).write.parquet(folder)
