@@ -48,3 +48,9 @@ def test_passing_documents_stay_as_they_are(spark, documents):
     assert {r["doc_id"] for r in passed.collect()} == wanted
     assert passed.where("n_words <> 'kept' or kept <> 7").count() == 0
     assert drop_low_quality(docs.where("false")).count() == 0
+
+
+def test_texts_are_not_stored_to_judge_them(spark, documents, tmp_path):
+    documents.write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert set(docs.inputFiles()) <= set(drop_low_quality(docs).inputFiles())
