@@ -8,8 +8,8 @@ the raw orders and the fact between days, and both grow by a day's changes
 only, never by all orders:
 
 * ``versions`` - each order's raw row after a day that changed it;
-* ``fact``     - per day, the orders that the refresh replaced, with the day of
-  the raw row taken (``fact_day``) and its updated_at (``fact_u``).
+* ``fact``     - per day, the orders that the refresh replaced, with the day and the
+  delivery of the raw row taken (``fact_day``, ``delivery_id``) and its updated_at (``fact_u``).
 
 An order's fact row is its last entry.  While the cutoff doesn't fall, only the
 day's own changes can enter the fact: rows of other orders at or after the cutoff
@@ -32,12 +32,13 @@ from orderlake.plans.models import fct_orders
 from orderlake.plans.order_load import ARRIVAL_ORDER, applied_lines
 from orderlake.plans.staging import stg_orders
 from orderlake.schemas import ORDER_COLUMNS
+from orderlake.session import shuffles_deleted, stored
 from orderlake.sources.tables import OrderInputs
 
 LOOKBACK = timedelta(days=2)
 #: Tasks, and so files, that write the versions of one day at most.
 FILES_PER_DAY = 4
-_ENTRY = "order_id bigint, fact_day date, fact_u timestamp_ntz, day date"
+_ENTRY = "order_id bigint, fact_day date, delivery_id bigint, fact_u timestamp_ntz, day date"
 
 
 def daily_versions(inputs: OrderInputs) -> DataFrame:
@@ -75,12 +76,13 @@ class FactReplay:
     def run(self, inputs: OrderInputs) -> DataFrame:
         """Replay every UTC day from the first to the last delivery.
 
-        Returns a row per order in the final fact: ``order_id``, ``fact_day`` and ``in_fact``.
+        Returns a row per order in the final fact: ``order_id``, ``fact_day``, ``delivery_id`` and ``in_fact``.
         """
         versions_path = f"{self.folder}/versions"
         if not self._committed(versions_path):
             # partitioned by day, so each day's step reads only that day's folder
-            daily_versions(inputs).write.mode("overwrite").partitionBy("day").parquet(versions_path)
+            with shuffles_deleted(self.spark):
+                daily_versions(inputs).write.mode("overwrite").partitionBy("day").parquet(versions_path)
         versions = self.spark.read.parquet(versions_path)
         span = inputs.landing.agg(F.min(utc_date("delivered_at")).alias("a"),
                                   F.max(utc_date("delivered_at")).alias("b")).first()
@@ -102,7 +104,7 @@ class FactReplay:
                 taken = taken.where(F.col("updated_at") >= ntz_literal(cutoff))
             previous_cutoff = cutoff
             observed = Observation(f"fact_{day.isoformat()}")
-            (taken.select("order_id", F.col("day").alias("fact_day"), F.col("updated_at").alias("fact_u"))
+            (taken.select("order_id", F.col("day").alias("fact_day"), "delivery_id", F.col("updated_at").alias("fact_u"))
              .observe(observed, F.max("fact_u").alias("newest")).write.mode("overwrite").parquet(self.entry_path(day)))
             top = observed.get.get("newest")
             if top is None:
@@ -113,12 +115,15 @@ class FactReplay:
             else:  # the newest row may have been replaced; rows newer than today's are among these days' entries
                 first = min(d for d, u in newest_of.items() if u > top)
                 newest = self._newest(days[days.index(first):n + 1])
-        return self._entries(days).groupBy("order_id").agg(F.max("fact_day").alias("fact_day")).withColumn("in_fact", F.lit(True))
+        return self._entries(days).groupBy("order_id").agg(
+            F.max("fact_day").alias("fact_day"), F.max_by("delivery_id", "fact_day").alias("delivery_id"),
+        ).withColumn("in_fact", F.lit(True))
 
     @staticmethod
     def _current(versions: DataFrame) -> DataFrame:
         """The last of each order's versions."""
-        return versions.groupBy("order_id").agg(F.max("day").alias("day"), F.max_by("updated_at", "day").alias("updated_at"))
+        return versions.groupBy("order_id").agg(F.max("day").alias("day"), F.max_by("delivery_id", "day").alias("delivery_id"),
+                                                F.max_by("updated_at", "day").alias("updated_at"))
 
     def _newest(self, days: list[date]) -> datetime | None:
         """Newest updated_at of the fact rows whose orders were replaced on one of ``days``, the last ones so far."""
@@ -140,25 +145,26 @@ FACT_KEY_COLUMNS = ("customer_id", "product_id", "quantity", "unit_price", "disc
 
 
 def incremental_vs_full(state: DataFrame, versions: DataFrame, final_raw: DataFrame) -> DataFrame:
-    """Orders whose replayed fact rows differ from a full rebuild on the final raw orders.
+    """Orders whose replayed fact rows differ from a full rebuild on ``final_raw``, the raw orders after the last day.
 
     Fact rows are a function of the raw row, so two orders' row multisets are
     equal exactly when the raw rows agree on the columns the fact keeps
-    (status compared after cleaning); fan-out affects both sides alike.
+    (status compared after cleaning); fan-out affects both sides alike.  A
+    delivery has one line per order, so where both sides have the line of the same
+    delivery, they are equal.  Only for the other orders are the rows looked up; they
+    are stored first, so that few of them are sent to the versions and not the versions to them.
     """
-    incremental = (state.where("in_fact").select("order_id", F.col("fact_day").alias("day"))
-                   .join(versions, ["order_id", "day"])
-                   .select("order_id", *[F.col(c).alias(f"i_{c}") for c in ORDER_COLUMNS if c != "order_id"])
-                   .withColumn("i_order_status", F.lower(F.trim("i_status"))).withColumn("in_i", F.lit(True)))
-    full = (final_raw.select("order_id", *[F.col(c).alias(f"f_{c}") for c in ORDER_COLUMNS if c != "order_id"])
-            .withColumn("f_order_status", F.lower(F.trim("f_status"))).withColumn("in_f", F.lit(True)))
-    both = incremental.join(full, "order_id", "full_outer")
-    same = F.lit(True)
-    for c in FACT_KEY_COLUMNS:
-        same = same & F.col(f"i_{c}").eqNullSafe(F.col(f"f_{c}"))
-    in_i = F.coalesce("in_i", F.lit(False))
-    in_f = F.coalesce("in_f", F.lit(False))
-    return (both.where(~(in_i & in_f & same))
-            .select("order_id", in_i.alias("in_incremental"), in_f.alias("in_full"),
-                    F.col("i_updated_at").alias("updated_at_incremental"),
-                    F.col("f_updated_at").alias("updated_at_full")))
+    taken = state.where("in_fact").select("order_id", F.col("delivery_id").alias("i_delivery"))
+    last = final_raw.select("order_id", F.col("delivery_id").alias("f_delivery"))
+    unlike = stored(taken.join(last, "order_id", "full_outer")
+                    .where(~F.col("i_delivery").eqNullSafe(F.col("f_delivery"))), "unlike_orders")
+    in_i, in_f = (F.coalesce(F.col("delivery_id") == F.col(side), F.lit(False)) for side in ("i_delivery", "f_delivery"))
+    rows = (versions.withColumn("order_status", F.lower(F.trim("status")))
+            .select("order_id", "delivery_id", "updated_at", F.struct(*FACT_KEY_COLUMNS).alias("row"))
+            .join(unlike, "order_id").where(in_i | in_f))
+    return (rows.groupBy("order_id")
+            .agg(F.max(in_i).alias("in_incremental"), F.max(in_f).alias("in_full"),
+                 F.max(F.when(in_i, F.col("updated_at"))).alias("updated_at_incremental"),
+                 F.max(F.when(in_f, F.col("updated_at"))).alias("updated_at_full"),
+                 F.size(F.collect_set("row")).alias("different"))
+            .where("different > 1 or not (in_incremental and in_full)").drop("different"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,19 +63,25 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Within it, the shuffle files of a write are deleted with its end instead of some time later."""
+    before = spark.conf.get(_CLEAN_SHUFFLES, None)
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_CLEAN_SHUFFLES) if before is None else spark.conf.set(_CLEAN_SHUFFLES, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
 
     The rows are computed once and survive a lost executor, and plans built on
-    the result start from files instead of the whole lineage.  The shuffle files
-    of the write are deleted with its end instead of some time later.
+    the result start from files instead of the whole lineage.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    before = spark.conf.get(_CLEAN_SHUFFLES, None)
-    spark.conf.set(_CLEAN_SHUFFLES, "true")
-    try:
+    with shuffles_deleted(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.unset(_CLEAN_SHUFFLES) if before is None else spark.conf.set(_CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

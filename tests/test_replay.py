@@ -89,3 +89,17 @@ def test_each_day_stores_only_its_changes_and_a_falling_cutoff_brings_older_rows
     versions = spark.read.parquet(f"{replay.folder}/versions")
     missed = incremental_vs_full(state, versions, final_raw_orders(inputs)).collect()
     assert [(r["order_id"], r["in_incremental"], r["in_full"]) for r in missed] == [(4, False, True)]
+
+
+def test_rows_are_looked_up_only_where_the_last_delivery_is_not_the_one_in_the_fact(spark):
+    old = "2026-03-01T12:00:00"  # before the cutoff of the second day
+    inputs = frames(
+        spark, [(n, f"orders_{n}.csv", "web", at(n), HEADER) for n in (1, 2)],
+        [line(1, 1, updated="2026-03-10T12:00:00"), line(1, 2, updated=old), line(1, 3, updated=old), line(1, 4, updated=old),
+         line(2, 2, updated=old, status=" Completed"), line(2, 3, updated=old, status="cancelled"), line(2, 5, updated=old)])
+    replay = FactReplay(spark, fresh_folder(spark, "test_replay_rows"))
+    state = replay.run(inputs)
+    last = final_raw_orders(inputs).select("order_id", "delivery_id")
+    rows = incremental_vs_full(state, spark.read.parquet(f"{replay.folder}/versions"), last).collect()
+    then = inputs.feed.selectExpr("cast(updated_at as timestamp_ntz)").where("delivery_id = 2").first()[0]
+    assert sorted(tuple(r) for r in rows) == [(3, True, True, then, then), (5, False, True, None, then)]
