@@ -14,7 +14,7 @@ from orderlake.queries.common import order_inputs, raw_orders
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.session import fresh_folder
 from orderlake.sinks.files import write_csv_per_value, write_json_array
-from orderlake.sources.csv_files import read_order_files
+from orderlake.sources.csv_files import ORDER_FILE_COLUMNS, parse_by_header, records, text_lines
 from orderlake.sources.tables import OrderInputs, read_table
 from orderlake.warehouse import Warehouse
 
@@ -42,7 +42,8 @@ def export_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     export_products_json(read_table(spark, data_dir, "catalog_products"), f"{out}/products.json")
     if not written:
         return spark.createDataFrame([], "file_name string, row_count bigint")
-    return (read_order_files(spark, written)
+    # Counting needs no field of a line, so the text isn't stored once more for it.
+    return (parse_by_header(records(text_lines(spark, written)), ORDER_FILE_COLUMNS)
             .groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count")))
 
 

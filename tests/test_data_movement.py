@@ -8,8 +8,10 @@ from orderlake.plans.batches import replayed_file_report
 from orderlake.plans.history import backlog_by_name, late_arrival_report
 from orderlake.plans.order_load import applied_lines, latest_versions
 from orderlake.plans.reports import state_sales_rollup, stock_cover_days
+from orderlake.queries.exports import export_daily_batches
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.session import fresh_folder
+from orderlake.sources import csv_files
 from orderlake.sources.csv_files import read_bulk_orders, read_order_files
 from tests.builders import HEADER, at, frames, line
 
@@ -85,3 +87,15 @@ def test_reports_derive_their_orders_once(spark, inputs):
     assert sorted((r[0], r["orders"]) for r in sales.collect()) == [(0, 1), (1, 1), (2, 1)]
     none = state_sales_rollup(fact.where("false"))
     assert [tuple(r) for r in none.collect()] == [(0, None, None, 0, None)]
+
+
+def test_exported_files_are_counted_without_storing_their_text(spark, inputs, tmp_path, monkeypatch):
+    products = spark.createDataFrame([(1, "Cup", "Kitchen", "true", "2.50")],
+                                     "product_id long, product_name string, category string, active string, price string")
+    tables = {"landing_files": inputs.landing, "order_feed": inputs.feed, "load_ledger": inputs.ledger, "catalog_products": products}
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    purposes = []
+    monkeypatch.setattr(csv_files, "stored", lambda df, purpose, store=csv_files.stored: purposes.append(purpose) or store(df, purpose))
+    assert [tuple(r) for r in export_daily_batches(spark, str(tmp_path)).collect()] == [("orders_2026-03-01.csv", 1)]
+    assert purposes == ["headers"]
